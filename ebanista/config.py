@@ -66,3 +66,32 @@ def work_dir(spark: SparkSession) -> str:
 
 
 _LOCAL_FOLDERS: dict[str, str] = {}
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Steps that run Python on executors (Pandas UDFs, stateful stream folds)
+    pickle functions by module, so executors need the package: it is zipped
+    on the driver and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark)
+    local_base = base[5:] if base.startswith("file:") else base
+    if "://" in local_base or not os.path.isdir(local_base):
+        local_base = tempfile.mkdtemp(prefix="ebanista-py-")
+    target = os.path.join(local_base, f"ebanista-{key}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ebanista.config import ship_package
 from ebanista.functions.columns import CASH_SALE, CREDIT_SALE, money
 from ebanista.plans.marts import CONSUMPTION_TAG, PURCHASE_TAG
 from ebanista.plans.staging import Staged
@@ -318,6 +319,7 @@ def allocate_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     events are hash-partitioned by customer and sorted, and each partition
     is streamed through a small state machine in Arrow batches.
     """
+    ship_package(payments.sparkSession)
     acc_rank = Window.partitionBy("cliente_id").orderBy("fecha_emision", "venta_id")
     pay_rank = Window.partitionBy("cliente_id").orderBy("fecha", "pago_id")
     acc = accounts.select(
