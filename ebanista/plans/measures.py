@@ -290,8 +290,8 @@ def flow_ratios(df: DataFrame) -> DataFrame:
         *[c for c in df.columns if c not in ("entradas", "salidas", "compras", "n_entradas")],
         money(e).alias("entradas"), money(s).alias("salidas"), money(compras).alias("compras"),
         div(e, s).alias("ratio"),
-        div(net, s / 30).alias("dias_inventario"),
-        div(s, blank_add(e, net) / 2).alias("rotacion"),
+        div(net, s.cast("double") / 30).alias("dias_inventario"),
+        div(s, blank_add(e, net).cast("double") / 2).alias("rotacion"),
     )
 
 

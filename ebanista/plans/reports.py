@@ -147,7 +147,7 @@ def inventory_report(m: Marts, anio: int, mes: int) -> DataFrame:
     cards = _flows(fi, []).select(
         "entradas", "salidas", "compras",
         div("entradas", "salidas").alias("ratio"),
-        div(blank_sub("entradas", "salidas"), F.col("salidas") / 30).alias("dias_inventario"),
+        div(blank_sub("entradas", "salidas"), F.col("salidas").cast("double") / 30).alias("dias_inventario"),
     )
     below = M.materials_below_stock(m).where((F.col("anio") == anio) & (F.col("mes") == mes))
     mats = m.dim_material.select("material_id", "nombre", "unidad_abreviatura")

@@ -96,12 +96,12 @@ MEASURES: dict[str, Measure] = {m.name: m for m in [
     Measure("dias_inventario",
             {"fact_inventario": {"__ent": _sum_if("cantidad", "tipo_movimiento", "entrada"),
                                  "__sal": _sum_if("cantidad", "tipo_movimiento", "salida")}},
-            lambda: div(blank_sub("__ent", "__sal"), F.col("__sal") / 30),
+            lambda: div(blank_sub("__ent", "__sal"), F.col("__sal").cast("double") / 30),
             {"fact_inventario.tipo_movimiento"}),
     Measure("rotacion_materiales",
             {"fact_inventario": {"__ent": _sum_if("cantidad", "tipo_movimiento", "entrada"),
                                  "__sal": _sum_if("cantidad", "tipo_movimiento", "salida")}},
-            lambda: div("__sal", blank_add("__ent", blank_sub("__ent", "__sal")) / 2),
+            lambda: div("__sal", blank_add("__ent", blank_sub("__ent", "__sal")).cast("double") / 2),
             {"fact_inventario.tipo_movimiento"}),
     Measure("total_gastos", {"fact_gastos": {"__gastos": _sum("monto")}}, _ref("__gastos")),
     Measure("gastos_fijos", {"fact_gastos": {"__fijos": _sum_if("monto", "tipo_gasto", "fijo")}},

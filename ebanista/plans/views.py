@@ -48,8 +48,12 @@ def sales_by_product(st: Staged) -> DataFrame:
     agg = lines.groupBy("producto_id").agg(
         F.sum("cantidad").alias("unidades"),
         F.sum("subtotal").alias("ingresos"),
-        F.avg("precio_unitario").alias("precio_promedio"),
+        F.sum("precio_unitario").alias("suma_precios"),
+        F.count(F.lit(1)).alias("lineas"),
     )
+    # The exact sum over the count keeps ~20 decimals before rounding to
+    # cents; avg() would round to 6 places first and could round twice.
+    agg = agg.withColumn("precio_promedio", F.col("suma_precios") / F.col("lineas"))
     p = st.producto.select("producto_id", F.col("nombre").alias("producto"), "costo_estandar")
     j = agg.join(p, "producto_id")
     margen = F.round(F.col("ingresos") - F.col("unidades") * F.col("costo_estandar"), 2)
