@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebanista.config import work_dir
 from ebanista.operators.dedup import latest_by_key
 
 
@@ -90,6 +91,8 @@ def insert_missing(target: DataFrame, batch: DataFrame, keys: list[str],
     handful of rounds decides everything.  Every round ends in a checkpoint,
     so the plan does not grow with the number of rounds.
     """
+    if checkpoint:
+        work_dir(batch.sparkSession)
     ordered = batch.withColumn("__ord", F.struct(*[F.col(c) for c in order]))
     taken = {k: target.select(k).where(F.col(k).isNotNull()).distinct() for k in keys}
     undecided = ordered
