@@ -16,8 +16,13 @@ from ebanista.sources.raw import RawTables
 from ebanista.streaming import balances as B
 
 
+# Version of the streaming query shapes.  A checkpoint only fits the query
+# that wrote it, so a changed query starts a new checkpoint and sink.
+STREAM_VERSION = 2
+
+
 def _places(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = output_dir(spark, root, "streams", name)
+    base = output_dir(spark, root, "streams", f"{name}-v{STREAM_VERSION}")
     return f"{base}/checkpoint", f"{base}/sink"
 
 

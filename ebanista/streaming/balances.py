@@ -7,10 +7,9 @@ Design, shared by the three streams:
   watermark: a late row must still count, so the id state is kept (use the
   RocksDB state store at scale).
 - A sale line counts once its header has arrived, in whichever order the two
-  come.  Headers and lines are grouped by sale id and folded by
-  ``applyInPandasWithState``: the state of a sale is whether its header was
-  seen, the ids of its lines (for de-duplication) and the lines still waiting
-  for the header.  A sale has a handful of lines, so every state is small.
+  come: de-duplicated lines and headers meet in a stream-stream join, whose
+  state holds the rows still waiting for their partner.  Everything runs in
+  the JVM; no Python runs per row or per group.
 - Each micro-batch writes only its deltas to ``<sink>/batch=<id>``,
   overwriting that folder; a batch replayed after a restart rewrites the same
   folder, so the sink is idempotent.  The balance is the sum of all deltas,
@@ -20,15 +19,11 @@ Design, shared by the three streams:
 from __future__ import annotations
 
 import os
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ebanista.config import ship_package
 from ebanista.sources.schemas import RAW_SCHEMAS
 
 D18_2 = T.DecimalType(18, 2)
@@ -124,88 +119,26 @@ def material_stock_view(spark: SparkSession, materials: DataFrame, sink: str) ->
 
 # ---------------------------------------------------------------- sales
 
-SALE_EVENT = T.StructType([
-    T.StructField("venta_id", T.LongType()),
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("line_id", T.LongType()),
-    T.StructField("producto_id", T.LongType()),
-    T.StructField("cantidad", T.LongType()),
-    T.StructField("cents", T.LongType()),
-])
-
-SALE_OUT = T.StructType([
-    T.StructField("venta_id", T.LongType()),
-    T.StructField("producto_id", T.LongType()),
-    T.StructField("cantidad", T.LongType()),
-    T.StructField("cents", T.LongType()),
-])
-
-SALE_STATE = T.StructType([
-    T.StructField("header", T.BooleanType()),
-    T.StructField("line_ids", T.ArrayType(T.LongType())),
-    T.StructField("p_prod", T.ArrayType(T.LongType())),
-    T.StructField("p_qty", T.ArrayType(T.LongType())),
-    T.StructField("p_cents", T.ArrayType(T.LongType())),
-])
-
-
-def sale_events(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Headers and counted lines (quantity > 0) as one event stream keyed by sale id."""
-    h = headers.select(
-        F.col("id").alias("venta_id"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("line_id"),
-        F.lit(None).cast("long").alias("producto_id"), F.lit(None).cast("long").alias("cantidad"),
-        F.lit(None).cast("long").alias("cents"))
-    amount = F.coalesce(F.col("subtotal").cast(D18_2), (F.col("cantidad") * F.col("precio_unitario")).cast(D18_2))
-    ln = lines.where(F.col("cantidad") > 0).select(
-        "venta_id", F.lit(1).alias("kind"), F.col("id").alias("line_id"), "producto_id",
-        F.col("cantidad").cast("long").alias("cantidad"), (amount * 100).cast("long").alias("cents"))
-    return h.unionByName(ln)
-
-
-def _fold_sale(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a sale once its header is known, then each new distinct line of it."""
-    venta_id = int(key[0])
-    if state.exists:
-        header, ids, p_prod, p_qty, p_cents = state.get
-        ids, p_prod, p_qty, p_cents = list(ids), list(p_prod), list(p_qty), list(p_cents)
-    else:
-        header, ids, p_prod, p_qty, p_cents = False, [], [], [], []
-    seen = set(ids)
-    out = []
-    for pdf in frames:
-        for kind, line_id, prod, qty, cents in zip(
-                pdf["kind"], pdf["line_id"], pdf["producto_id"], pdf["cantidad"], pdf["cents"]):
-            if kind == 0:
-                if not header:
-                    header = True
-                    out.append((venta_id, None, 0, 0))
-                    out.extend((venta_id, p, q, c) for p, q, c in zip(p_prod, p_qty, p_cents))
-                    p_prod, p_qty, p_cents = [], [], []
-                continue
-            line_id = int(line_id)
-            if line_id in seen:
-                continue
-            seen.add(line_id)
-            ids.append(line_id)
-            if header:
-                out.append((venta_id, int(prod), int(qty), int(cents)))
-            else:
-                p_prod.append(int(prod))
-                p_qty.append(int(qty))
-                p_cents.append(int(cents))
-    state.update((header, ids, p_prod, p_qty, p_cents))
-    if out:
-        frame = pd.DataFrame(out, columns=SALE_OUT.fieldNames())
-        frame["producto_id"] = frame["producto_id"].astype("Int64")
-        yield frame
-
-
 def counted_sale_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stream of counted sale rows: one per sale once its header exists, one per line."""
-    ship_package(headers.sparkSession)
-    events = sale_events(headers, lines)
-    return events.groupBy("venta_id").applyInPandasWithState(
-        _fold_sale, SALE_OUT, SALE_STATE, "append", GroupStateTimeout.NoTimeout)
+    """Stream of counted sale rows: one per sale header, one per counted line.
+
+    Headers and lines are each de-duplicated by id, then joined on the sale
+    id.  The stream-stream join keeps unmatched rows of both sides in state,
+    so a line that arrives before its header is emitted when the header
+    comes, exactly once.  A header row carries no product and zero amount,
+    so sales without lines still show up with a total of 0.
+    """
+    h = headers.dropDuplicates(["id"]).select(F.col("id").alias("venta_id"))
+    ln = lines.dropDuplicates(["id"]).where(F.col("cantidad") > 0)
+    amount = F.coalesce(F.col("subtotal").cast(D18_2),
+                        (F.col("cantidad") * F.col("precio_unitario")).cast(D18_2))
+    matched = ln.join(h, "venta_id").select(
+        "venta_id", "producto_id", F.col("cantidad").cast("long").alias("cantidad"),
+        (amount * 100).cast("long").alias("cents"))
+    header_rows = h.select(
+        "venta_id", F.lit(None).cast("long").alias("producto_id"),
+        F.lit(0).cast("long").alias("cantidad"), F.lit(0).cast("long").alias("cents"))
+    return header_rows.unionByName(matched)
 
 
 SALE_TOTAL_DELTA = T.StructType([

@@ -171,3 +171,15 @@ def test_month_key_filter_reaches_scan(spark, shop):
     f = marts(spark, shop).fact_ventas.where(F.col("tiempo_key") > 20260000)
     plan = f._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+def test_approximate_ticket_within_two_percent(spark, data_dir):
+    from ebanista.jobs import analytics
+
+    root = f"{data_dir}/sf0.001"
+    approx = {(r.anio, r.mes): r for r in analytics.approx_ticket_by_month(spark, root).collect()}
+    exact = {(r.anio, r.mes): r for r in analytics.sales_measures_by_month(spark, root).collect()}
+    assert set(approx) == set(exact)
+    for k, e in exact.items():
+        if e.ticket_promedio:
+            assert abs(approx[k].ticket_promedio - e.ticket_promedio) <= 0.02 * abs(e.ticket_promedio)
