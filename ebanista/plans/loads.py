@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ebanista.functions.text import repair_text
 from ebanista.operators.lookup import resolve_keys
@@ -161,12 +160,10 @@ def load_counts(st: Staged, table: str, accepted: DataFrame, rejected: DataFrame
     read = st.raw[table].agg(F.count(F.lit(1)).alias("leidas"))
     ok = accepted.agg(F.count(F.lit(1)).alias("aceptadas"))
     bad = rejected.agg(F.count(F.lit(1)).alias("rechazadas"))
-    k = "__one"
-    j = read.withColumn(k, F.lit(0)).join(ok.withColumn(k, F.lit(0)), k).join(
-        bad.withColumn(k, F.lit(0)), k)
-    return j.select(F.lit(table).alias("tabla"), *[F.col(c).cast("long") for c in
-                                                   ("leidas", "aceptadas", "rechazadas")])
+    return read.select(
+        F.lit(table).alias("tabla"), F.col("leidas").cast("long"),
+        ok.select("aceptadas").scalar().cast("long").alias("aceptadas"),
+        bad.select("rechazadas").scalar().cast("long").alias("rechazadas"))
 
 
 LOADED_TABLES = GROWING_TABLES
-DECIMAL_0 = T.DecimalType(18, 2)

@@ -40,11 +40,14 @@ def calendar_years(m: Marts) -> DataFrame:
 
 
 def scalar_join(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``."""
-    k = "__one"
-    return df.withColumn(k, F.lit(0)).join(
-        F.broadcast(scalar.withColumn(k, F.lit(0))), k
-    ).drop(k)
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    Each column becomes a scalar subquery (computed once, no join); Spark
+    merges subqueries over the same aggregate into one.
+    """
+    for c in scalar.columns:
+        df = df.withColumn(c, scalar.select(c).scalar())
+    return df
 
 
 # ---------------------------------------------------------------- sales
@@ -250,16 +253,16 @@ def products_below_reorder(m: Marts) -> DataFrame:
 def stock_vs_reorder_point(m: Marts) -> DataFrame:
     """Per product with activity and calendar year: (produced that year − sold ever) / 10.
 
-    The output is one row per (product, year) by definition; both sides are
-    bounded (the product catalogue, the calendar years), so the pairing
-    is a broadcast of the years.
+    The output is one row per (product, year) by definition.  The calendar
+    years (a handful, bounded by the calendar) come as one scalar list that
+    each active product explodes, so no join pairs the two sides.
     """
     made = m.fact_produccion.withColumn("anio", key_year()).groupBy("producto_id", "anio").agg(
         F.sum("cantidad_producida").alias("producido"))
     sold = m.fact_ventas.groupBy("producto_id").agg(F.sum("cantidad").alias("vendido"))
     active = made.select("producto_id").union(sold.select("producto_id")).distinct()
-    years = calendar_years(m)
-    grid = active.crossJoin(F.broadcast(years))
+    years = calendar_years(m).agg(F.collect_list("anio").alias("anios"))
+    grid = active.withColumn("anio", F.explode(years.select("anios").scalar()))
     out = grid.join(made, ["producto_id", "anio"], "left").join(sold, "producto_id", "left")
     p = F.coalesce("producido", F.lit(0)).cast("long")
     v = F.coalesce("vendido", F.lit(0)).cast("long")

@@ -168,9 +168,9 @@ def source_mart_reconciliation(st: Staged, m: Marts) -> DataFrame:
     gastos_m = m.fact_gastos.agg(F.sum("monto").cast(d).alias("mart"))
 
     def row(name: str, a: DataFrame, b: DataFrame) -> DataFrame:
-        j = a.withColumn("k", F.lit(0)).join(b.withColumn("k", F.lit(0)), "k")
-        return j.select(F.lit(name).alias("control"), "fuente", "mart",
-                        (F.col("fuente") - F.col("mart")).cast(d).alias("diferencia"))
+        return a.select(F.lit(name).alias("control"), "fuente",
+                        b.select("mart").scalar().alias("mart")).withColumn(
+            "diferencia", (F.col("fuente") - F.col("mart")).cast(d))
 
     return row("ventas", ventas, ventas_m).unionByName(row("gastos", gastos, gastos_m))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebanista.functions.columns import (
@@ -136,10 +136,9 @@ def _flows(df: DataFrame, keys: list) -> DataFrame:
 
 def _drop_all_null_groups(long_df: DataFrame) -> DataFrame:
     """Keep a group's rows when at least one of its measures has a value."""
-    kept = long_df.groupBy("visual", "grupo").agg(F.count("valor").alias("n")).where(
-        F.col("n") > 0).select(F.col("visual").alias("kv"), F.col("grupo").alias("kg"))
-    cond = [F.col("visual").eqNullSafe(F.col("kv")), F.col("grupo").eqNullSafe(F.col("kg"))]
-    return long_df.join(kept, cond, "left_semi")
+    per_group = Window.partitionBy("visual", "grupo")
+    counted = long_df.withColumn("__n", F.count("valor").over(per_group))
+    return counted.where(F.col("__n") > 0).drop("__n")
 
 
 def inventory_report(m: Marts, anio: int, mes: int) -> DataFrame:

@@ -203,10 +203,14 @@ def summarize(m: Marts, measures: list[str], by: list[str] | None = None,
             rest_out = [out[c] for c in out.columns if c not in shared]
             rest_agg = [agg[c] for c in agg.columns if c not in shared and c not in out.columns]
             out = j.select(*merged, *rest_out, *rest_agg)
+        elif not keys:
+            # A fact with no grouping key among ``by`` aggregates to one row:
+            # its values repeat on every group, as scalar subqueries.
+            for c in agg.columns:
+                if c not in out.columns:
+                    out = out.withColumn(c, agg.select(c).scalar())
         else:
-            k = "__one"
-            out = out.withColumn(k, F.lit(0)).join(
-                agg.withColumn(k, F.lit(0)), k).drop(k)
+            raise ValueError("measures from facts with disjoint groupings cannot be combined")
         out_keys = list(dict.fromkeys(out_keys + keys))
 
     cols = [F.col(alias_of(a)) for a in by]

@@ -41,16 +41,33 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple] = set()
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(path, modification time, length) of a file or folder, from its status."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    return (path, int(status.getModificationTime()), int(status.getLen()))
+
+
 def read_source(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Read raw table ``name`` from ``root`` with its declared schema.
 
     The stored schema is compared with the declared one first (a footer read,
     no data scan); the data is then read with the declared schema so that
-    every plan sees the same column order and types.
+    every plan sees the same column order and types.  A passed check is
+    remembered for the file's path, modification time and size, so a file
+    that changes is checked again.
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    key = _fingerprint(spark, path) + (name,)
+    if key not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
