@@ -19,9 +19,15 @@ from ebanista.sources.sinks import write_table
 from ebanista.jobs.common import output_dir
 
 
+def mart_layout(df: DataFrame, name: str) -> DataFrame:
+    """Facts are written sorted by date key within each file (a local sort, no
+    shuffle), so Parquet row-group statistics let period filters skip data."""
+    return df.sortWithinPartitions("tiempo_key") if name.startswith("fact_") else df
+
+
 def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     m = marts(spark, root)
-    return write_and_read(getattr(m, name), spark, root, "marts", name)
+    return write_and_read(mart_layout(getattr(m, name), name), spark, root, "marts", name)
 
 
 def dim_tiempo(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +128,7 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     m = W.Marts(st)
     rows = []
     for name in BUILT_MARTS:
-        stored = write_and_read(getattr(m, name), spark, root, "marts", name)
+        stored = write_and_read(mart_layout(getattr(m, name), name), spark, root, "marts", name)
         rows.append(stored.agg(F.count(F.lit(1)).alias("filas")).select(
             F.lit(name).alias("tabla"), F.col("filas").cast("long")))
     failures = Q.check_failure_counts(st)

@@ -38,9 +38,18 @@ def check_not_null(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
 
 def check_relationship(child: DataFrame, child_table: str, child_key: str, fk: str,
                        parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent key."""
+    """Child rows whose non-null foreign key matches no parent key.
+
+    The missing keys are found first among the distinct child keys (combined
+    map-side, so a key held by a third of the rows is one row), and the child
+    rows holding them are picked out afterwards: the child table is never
+    shuffled by a possibly skewed key, and the small set of missing keys is
+    broadcast by adaptive execution.
+    """
     parents = parent.select(F.col(parent_key).alias(fk)).distinct()
-    orphans = child.where(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
+    keys = child.select(fk).where(F.col(fk).isNotNull()).distinct()
+    missing = keys.join(parents, fk, "left_anti")
+    orphans = child.join(missing, fk, "left_semi")
     return orphans.select(
         F.lit(f"{child_table}.{fk}").alias("relacion"),
         F.col(child_key).cast("long").alias("hijo_id"),
