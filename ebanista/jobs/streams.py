@@ -44,3 +44,10 @@ def product_stock_stream(spark: SparkSession, root: str) -> DataFrame:
     B.run_available(sold)
     B.run_available(made)
     return B.product_stock_view(spark, RawTables(spark, root).producto, sink)
+
+
+def cash_session_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cash session income and outgo, kept current as sales and expenses arrive."""
+    checkpoint, sink = _places(spark, root, "cash_sessions")
+    B.run_available(B.start_cash_sessions(spark, root, checkpoint, sink))
+    return B.cash_sessions_view(spark, sink)

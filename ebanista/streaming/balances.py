@@ -218,3 +218,61 @@ def product_stock_view(spark: SparkSession, products: DataFrame, sink: str) -> D
     v = F.coalesce("v", F.lit(0)).cast("long")
     return j.select("producto_id", p.alias("producido"), v.alias("vendido"),
                     (p - v).cast("long").alias("cantidad_disponible"))
+
+
+# ---------------------------------------------------------------- cash
+
+CASH_DELTA = T.StructType([
+    T.StructField("fecha", T.DateType()),
+    T.StructField("ingresos", T.LongType()),
+    T.StructField("egresos", T.LongType()),
+])
+
+
+def cash_rows(headers: DataFrame, lines: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Daily cash income (cash-sale lines, once their header is known) and outgo.
+
+    A cash sale opens its day's session even without lines, and every
+    distinct expense adds to its day's outgo.  Amounts are in cents.
+    """
+    cash = headers.dropDuplicates(["id"]).where(F.col("tipo_venta_id") == 1).select(
+        F.col("id").alias("venta_id"), "fecha")
+    ln = lines.dropDuplicates(["id"]).where(F.col("cantidad") > 0)
+    amount = F.coalesce(F.col("subtotal").cast(D18_2),
+                        (F.col("cantidad") * F.col("precio_unitario")).cast(D18_2))
+    income = ln.join(cash, "venta_id").select(
+        "fecha", (amount * 100).cast("long").alias("ingresos"), F.lit(0).cast("long").alias("egresos"))
+    opened = cash.select("fecha", F.lit(0).cast("long").alias("ingresos"),
+                         F.lit(0).cast("long").alias("egresos"))
+    outgo = expenses.dropDuplicates(["id"]).select(
+        "fecha", F.lit(0).cast("long").alias("ingresos"),
+        (F.col("monto") * 100).cast("long").alias("egresos"))
+    return opened.unionByName(income).unionByName(outgo).where(F.col("fecha").isNotNull())
+
+
+def _cash_batch(path: str):
+    sink = delta_sink(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink(batch.groupBy("fecha").agg(F.sum("ingresos").cast("long").alias("ingresos"),
+                                        F.sum("egresos").cast("long").alias("egresos")), batch_id)
+    return write
+
+
+def start_cash_sessions(spark: SparkSession, root: str, checkpoint: str, sink: str,
+                        max_files_per_trigger: int | None = None):
+    rows = cash_rows(read_stream(spark, root, "venta", max_files_per_trigger),
+                     read_stream(spark, root, "detalle_venta", max_files_per_trigger),
+                     read_stream(spark, root, "gasto", max_files_per_trigger))
+    return (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(_cash_batch(sink)))
+
+
+def cash_sessions_view(spark: SparkSession, sink: str) -> DataFrame:
+    d = read_deltas(spark, sink, CASH_DELTA).groupBy("fecha").agg(
+        F.sum("ingresos").alias("i"), F.sum("egresos").alias("e"))
+    return d.select(
+        "fecha",
+        (F.col("i").cast(D18_2) / 100).cast(D18_2).alias("total_ingresos"),
+        (F.col("e").cast(D18_2) / 100).cast(D18_2).alias("total_egresos"),
+    )

@@ -76,3 +76,15 @@ def test_product_stock_stream(spark, small, tmp_path):
     got = rows(B.product_stock_view(spark, products, sink))
     want = rows(L.product_stock(staged(spark, small)).drop("cantidad_reservada", "punto_reorden"))
     assert got == want
+
+
+def test_cash_session_stream(spark, small, tmp_path):
+    src = str(tmp_path / "src")
+    split_copy(spark, small, src, "venta", 3, "id")
+    split_copy(spark, small, src, "detalle_venta", 2, "id")
+    split_copy(spark, small, src, "gasto", 2, "id")
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    B.run_available(B.start_cash_sessions(spark, src, ck, sink, max_files_per_trigger=1))
+    st = staged(spark, small)
+    want = rows(L.cash_session_totals(st, L.sale_totals(st)))
+    assert rows(B.cash_sessions_view(spark, sink)) == want
