@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebanista.jobs.common import marts, staged, write_and_read
+from ebanista.jobs.common import marts, output_dir, staged, write_and_read
 from ebanista.plans import marts as W
 from ebanista.plans import quality as Q
 from ebanista.plans.staging import KEY_NAMES
 from ebanista.sources.raw import RawTables
 from ebanista.sources.schemas import SOURCE_TABLES
 from ebanista.sources.sinks import write_table
-from ebanista.jobs.common import output_dir
 
 
 def mart_layout(df: DataFrame, name: str) -> DataFrame:
@@ -118,17 +117,22 @@ BUILT_MARTS = (
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Staging, then dimensions, then facts, then the data tests.
 
-    Each mart is replaced as a whole.  The data tests run on the written
-    staging tables; failures are reported (``quality_audit``) without
-    stopping the build.
+    The marts are built from the written staging tables (which also cuts
+    the lineage back to the raw files), and each mart is replaced as a whole
+    and registered as a temporary view ``marts_<name>``.  The data tests run
+    on the current source rows; their failure counts are written next to the
+    marts without stopping the build.
     """
     st = staged(spark, root)
     for name in KEY_NAMES:
-        write_and_read(getattr(st, name), spark, root, "staging", name)
+        # Staged tables are cached properties: the stored copy replaces the
+        # plan, so every mart below reads the written staging table.
+        st.__dict__[name] = write_and_read(getattr(st, name), spark, root, "staging", name)
     m = W.Marts(st)
     rows = []
     for name in BUILT_MARTS:
         stored = write_and_read(mart_layout(getattr(m, name), name), spark, root, "marts", name)
+        stored.createOrReplaceTempView(f"marts_{name}")
         rows.append(stored.agg(F.count(F.lit(1)).alias("filas")).select(
             F.lit(name).alias("tabla"), F.col("filas").cast("long")))
     failures = Q.check_failure_counts(st)

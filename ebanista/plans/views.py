@@ -1,7 +1,7 @@
 """Operational views: the ready-made queries of the operational database.
 
-Each returns a DataFrame; the ``order_*`` helpers give the presentation
-order, and callers sort only at the final output.
+Each returns an unsorted DataFrame; the jobs apply the presentation order
+(``band_rank`` gives the severity order of stock alerts) at the final output.
 """
 
 from __future__ import annotations
@@ -93,9 +93,6 @@ def stock_band(stock: str, minimum: str) -> Column:
             .otherwise("OK"))
 
 
-BAND_ORDER = {"SIN STOCK": 0, "STOCK BAJO": 1, "OK": 2}
-
-
 def material_alerts(st: Staged, stock: DataFrame) -> DataFrame:
     """Alert band for each active material against its minimum stock."""
     m = st.material.where(F.col("activo")).select(
