@@ -12,6 +12,7 @@ from ebanista.jobs.common import output_dir, staged, write_and_read
 from ebanista.operators.merge import append_dedup, since_cursor
 from ebanista.plans import ledgers as L
 from ebanista.plans import loads as LD
+from ebanista.plans.staging import Staged
 from ebanista.sources.raw import RawTables
 from ebanista.sources.sinks import current_version, write_table
 
@@ -61,8 +62,8 @@ def production_order_update(spark: SparkSession, root: str) -> DataFrame:
 def sales_year_reload(spark: SparkSession, root: str) -> DataFrame:
     st = staged(spark, root)
     headers, lines = LD.sales_year_reload(st, RELOAD_YEAR)
-    h = write_and_read(headers, spark, root, "operational", "venta")
-    ln = write_and_read(lines, spark, root, "operational", "detalle_venta")
+    h = write_and_read(headers, spark, root, "reload", "venta")
+    ln = write_and_read(lines, spark, root, "reload", "detalle_venta")
     return LD.sales_by_year_summary(h, ln)
 
 
@@ -92,12 +93,15 @@ def operational_load(spark: SparkSession, root: str) -> DataFrame:
     then sale totals and stock balances recomputed from the accepted rows."""
     st = staged(spark, root)
     counts = []
+    loaded = {}
     for table in LD.LOADED_TABLES:
         accepted, rejected = LD.operational_split(st, table)
-        ok = write_and_read(accepted, spark, root, "operational", table)
+        loaded[table] = write_and_read(accepted, spark, root, "operational", table)
         bad = write_and_read(rejected, spark, root, "quarantine", table)
-        counts.append(LD.load_counts(st, table, ok, bad))
-    write_and_read(L.sale_totals(st), spark, root, "operational", "total_venta")
-    write_and_read(L.product_stock(st), spark, root, "operational", "stock_producto_terminado")
-    write_and_read(L.material_stock(st), spark, root, "operational", "stock_material")
+        counts.append(LD.load_counts(st, table, loaded[table], bad))
+    # Balances are recomputed from the loaded (accepted) rows only.
+    ops = Staged(st.raw.with_tables(loaded))
+    write_and_read(L.sale_totals(ops), spark, root, "operational", "total_venta")
+    write_and_read(L.product_stock(ops), spark, root, "operational", "stock_producto_terminado")
+    write_and_read(L.material_stock(ops), spark, root, "operational", "stock_material")
     return reduce(DataFrame.unionByName, counts)

@@ -141,3 +141,10 @@ class RawTables:
     @cached_property
     def names(self) -> tuple[str, ...]:
         return SOURCE_TABLES
+
+    def with_tables(self, tables: dict[str, DataFrame]) -> "RawTables":
+        """The same sources with some tables replaced (e.g. by loaded copies)."""
+        other = RawTables(self.spark, self.root)
+        other._cache.update(self._cache)
+        other._cache.update(tables)
+        return other
