@@ -46,12 +46,18 @@ def key_date(key: str = "tiempo_key"):
 
 
 def dim_tiempo(st: Staged) -> DataFrame:
-    """One row per distinct non-null date of sales, batches, movements and expenses."""
+    """One row per distinct non-null date of sales, batches, movements and expenses.
+
+    Repeated rows are exact copies and share their date, so the dates are
+    taken straight from the raw scans: each source shrinks to its distinct
+    dates map-side, and no table is shuffled whole to remove repeats first.
+    """
+    raw = st.raw
     dates = [
-        st.venta.select(F.col("fecha_venta").alias("fecha")),
-        st.produccion.select(F.col("fecha_produccion").alias("fecha")),
-        st.movimiento_material.select("fecha"),
-        st.gasto.select("fecha"),
+        raw.venta.select("fecha"),
+        raw.produccion.select(F.col("fecha_produccion").alias("fecha")),
+        raw.movimiento_material.select("fecha"),
+        raw.gasto.select("fecha"),
     ]
     # Distinct per source first, so each side shrinks to a few thousand dates
     # before the union is shuffled.
