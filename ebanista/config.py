@@ -20,12 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Partitions sized by bytes, not counts: scans split files at 256 MB and
-    # AQE merges or splits shuffle partitions towards 128 MB, so tasks fit in
+    # Partitions are sized by bytes, not counts: scans split files at
+    # spark.sql.files.maxPartitionBytes (128 MB by default) and AQE merges
+    # small shuffle partitions and splits skewed ones, so tasks fit in
     # executor memory whatever the volume; shuffle.partitions is only the
-    # upper bound AQE starts from.
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # upper bound AQE starts from (set it to a few times the cluster's cores).
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming de-duplication and join state grows with the data; RocksDB
