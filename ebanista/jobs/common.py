@@ -1,25 +1,23 @@
-"""Shared set-up of the jobs: source bundle, output folders."""
+"""Shared set-up of the jobs: source bundle, output folders, published marts."""
 
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebanista.plans.marts import Marts
 from ebanista.plans.staging import Staged
-from ebanista.sources.raw import RawTables
-from ebanista.sources.sinks import warehouse_root, write_table
+from ebanista.sources.raw import RawTables, fingerprint, table_path
+from ebanista.sources.schemas import SOURCE_TABLES
+from ebanista.sources.sinks import read_text, warehouse_root, write_table, write_text
 
 
 def staged(spark: SparkSession, root: str) -> Staged:
     return Staged(RawTables(spark, root))
 
 
-def marts(spark: SparkSession, root: str) -> Marts:
-    return Marts(staged(spark, root))
-
-
 def output_dir(spark: SparkSession, root: str, layer: str, name: str) -> str:
     """Folder of an output table of the sources under ``root``.
 
@@ -38,3 +36,40 @@ def write_and_read(df: DataFrame, spark: SparkSession, root: str, layer: str, na
     """
     path = write_table(df, output_dir(spark, root, layer, name), partition_by)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- published marts
+
+def source_fingerprints(spark: SparkSession, root: str) -> list:
+    """Path, modification time and size of every source table."""
+    return [list(fingerprint(spark, table_path(root, name))) for name in SOURCE_TABLES]
+
+
+def manifest_path(spark: SparkSession, root: str) -> str:
+    return output_dir(spark, root, "marts", "_MANIFEST")
+
+
+def record_marts(spark: SparkSession, root: str, paths: dict[str, str], sources: list) -> None:
+    """Record which mart versions were built from which source files."""
+    write_text(spark, manifest_path(spark, root), json.dumps({"sources": sources, "marts": paths}))
+
+
+def marts(spark: SparkSession, root: str) -> Marts:
+    """The warehouse marts of the sources under ``root``.
+
+    When ``warehouse_build`` has published marts from exactly the current
+    source files (same paths, modification times and sizes), those tables
+    are read instead of rebuilding the facts from the raw rows; otherwise
+    the marts are planned from the sources.
+    """
+    m = Marts(staged(spark, root))
+    text = read_text(spark, manifest_path(spark, root))
+    if not text:
+        return m
+    manifest = json.loads(text)
+    if manifest.get("sources") != source_fingerprints(spark, root):
+        return m
+    for name, path in manifest.get("marts", {}).items():
+        # Marts are cached properties: a stored table replaces the plan.
+        m.__dict__[name] = spark.read.parquet(path)
+    return m

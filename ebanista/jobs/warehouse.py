@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebanista.jobs.common import marts, output_dir, staged, write_and_read
+from ebanista.jobs.common import (
+    marts, output_dir, record_marts, source_fingerprints, staged, write_and_read,
+)
 from ebanista.plans import marts as W
 from ebanista.plans import quality as Q
 from ebanista.plans.staging import KEY_NAMES
 from ebanista.sources.raw import RawTables
 from ebanista.sources.schemas import SOURCE_TABLES
-from ebanista.sources.sinks import write_table
+from ebanista.sources.sinks import write_tables
 
 
 def mart_layout(df: DataFrame, name: str) -> DataFrame:
@@ -84,12 +86,9 @@ def period_axes(spark: SparkSession, root: str) -> DataFrame:
 def staging_layer(spark: SparkSession, root: str) -> DataFrame:
     """Write one staging table per source; report each table's row count."""
     st = staged(spark, root)
-    rows = []
-    for name in KEY_NAMES:
-        stored = write_and_read(getattr(st, name), spark, root, "staging", name)
-        rows.append(stored.agg(F.count(F.lit(1)).alias("filas")).select(
-            F.lit(name).alias("tabla"), F.col("filas").cast("long")))
-    return _union(rows)
+    paths = write_tables({
+        name: (getattr(st, name), output_dir(spark, root, "staging", name)) for name in KEY_NAMES})
+    return _counts(spark, paths)
 
 
 def source_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -99,13 +98,17 @@ def source_ingest(spark: SparkSession, root: str) -> DataFrame:
     fails the job) and written whole, repeats and old versions included.
     """
     raw = RawTables(spark, root)
-    rows = []
-    for name in SOURCE_TABLES:
-        path = write_table(raw[name], output_dir(spark, root, "raw", name))
-        stored = spark.read.parquet(path)
-        rows.append(stored.agg(F.count(F.lit(1)).alias("filas")).select(
-            F.lit(name).alias("tabla"), F.col("filas").cast("long")))
-    return _union(rows)
+    paths = write_tables({
+        name: (raw[name], output_dir(spark, root, "raw", name)) for name in SOURCE_TABLES})
+    return _counts(spark, paths)
+
+
+def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Row count of each written table (a metadata-only scan of its files)."""
+    return _union([
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("filas")).select(
+            F.lit(name).alias("tabla"), F.col("filas").cast("long"))
+        for name, path in paths.items()])
 
 
 BUILT_MARTS = (
@@ -123,20 +126,30 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     on the current source rows; their failure counts are written next to the
     marts without stopping the build.
     """
+    sources = source_fingerprints(spark, root)
     st = staged(spark, root)
-    for name in KEY_NAMES:
+    staging_paths = write_tables({
+        name: (getattr(st, name), output_dir(spark, root, "staging", name)) for name in KEY_NAMES})
+    for name, path in staging_paths.items():
         # Staged tables are cached properties: the stored copy replaces the
         # plan, so every mart below reads the written staging table.
-        st.__dict__[name] = write_and_read(getattr(st, name), spark, root, "staging", name)
+        st.__dict__[name] = spark.read.parquet(path)
     m = W.Marts(st)
     rows = []
+    # The data tests read the current source rows, not the marts, so they run
+    # alongside the mart writes.
+    outputs = {name: (mart_layout(getattr(m, name), name), output_dir(spark, root, "marts", name))
+               for name in BUILT_MARTS}
+    outputs["data_tests"] = (Q.check_failure_counts(st), output_dir(spark, root, "audit", "data_tests"))
+    paths = write_tables(outputs)
+    paths.pop("data_tests")
     for name in BUILT_MARTS:
-        stored = write_and_read(mart_layout(getattr(m, name), name), spark, root, "marts", name)
+        stored = spark.read.parquet(paths[name])
         stored.createOrReplaceTempView(f"marts_{name}")
         rows.append(stored.agg(F.count(F.lit(1)).alias("filas")).select(
             F.lit(name).alias("tabla"), F.col("filas").cast("long")))
-    failures = Q.check_failure_counts(st)
-    write_and_read(failures, spark, root, "audit", "data_tests")
+    # Published last: readers switch to these marts only once all are written.
+    record_marts(spark, root, paths, sources)
     return _union(rows)
 
 

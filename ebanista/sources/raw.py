@@ -44,7 +44,7 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 _CHECKED: set[tuple] = set()
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
+def fingerprint(spark: SparkSession, path: str) -> tuple:
     """(path, modification time, length) of a file or folder, from its status."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,7 +64,7 @@ def read_source(spark: SparkSession, name: str, root: str) -> DataFrame:
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(root, name)
-    key = _fingerprint(spark, path) + (name,)
+    key = fingerprint(spark, path) + (name,)
     if key not in _CHECKED:
         check_schema(name, spark.read.parquet(path).schema, declared)
         _CHECKED.add(key)

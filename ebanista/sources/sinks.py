@@ -29,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     jvm, fs, hpath = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
@@ -39,7 +39,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, hpath)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     jvm, fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -51,7 +51,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    name = _read_text(spark, f"{table_dir}/_CURRENT")
+    name = read_text(spark, f"{table_dir}/_CURRENT")
     return f"{table_dir}/{name}" if name else None
 
 
@@ -71,10 +71,26 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _write_text(spark, f"{table_dir.rstrip('/')}/_CURRENT", version)
+    write_text(spark, f"{table_dir.rstrip('/')}/_CURRENT", version)
     return path
 
 
+def write_tables(tables: dict[str, tuple[DataFrame, str]], workers: int = 4) -> dict[str, str]:
+    """Write independent tables concurrently; return each table's version path.
+
+    ``tables`` maps a name to ``(df, table_dir)``.  Each write is its own
+    Spark job, submitted from its own thread, so small tables do not wait
+    for each other and the cluster stays busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        futures = {name: pool.submit(write_table, df, folder) for name, (df, folder) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the current version of a table written by ``write_table``."""
     path = current_version(spark, table_dir.rstrip("/"))
@@ -111,5 +127,5 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "warehouse_root", "write_table", "read_table", "full_refresh", "publish",
-    "current_version", "exists",
+    "current_version", "exists", "read_text", "write_text",
 ]
