@@ -14,7 +14,7 @@ from ebanista.plans import ledgers as L
 from ebanista.plans import loads as LD
 from ebanista.plans.staging import Staged
 from ebanista.sources.raw import RawTables
-from ebanista.sources.sinks import current_version, write_table
+from ebanista.sources.sinks import current_version, write_table, write_tables
 
 # Moment at which completed production orders are stamped.
 ORDER_UPDATE_AS_OF = "2026-06-01 00:00:00"
@@ -92,16 +92,21 @@ def operational_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the operational tables: current rows, rule quarantine, generated columns,
     then sale totals and stock balances recomputed from the accepted rows."""
     st = staged(spark, root)
-    counts = []
-    loaded = {}
+    outputs = {}
     for table in LD.LOADED_TABLES:
         accepted, rejected = LD.operational_split(st, table)
-        loaded[table] = write_and_read(accepted, spark, root, "operational", table)
-        bad = write_and_read(rejected, spark, root, "quarantine", table)
-        counts.append(LD.load_counts(st, table, loaded[table], bad))
+        outputs[table] = (accepted, output_dir(spark, root, "operational", table))
+        outputs[f"{table}:rechazos"] = (rejected, output_dir(spark, root, "quarantine", table))
+    paths = write_tables(outputs)
+    loaded = {t: spark.read.parquet(paths[t]) for t in LD.LOADED_TABLES}
+    counts = [LD.load_counts(st, t, loaded[t], spark.read.parquet(paths[f"{t}:rechazos"]))
+              for t in LD.LOADED_TABLES]
     # Balances are recomputed from the loaded (accepted) rows only.
     ops = Staged(st.raw.with_tables(loaded))
-    write_and_read(L.sale_totals(ops), spark, root, "operational", "total_venta")
-    write_and_read(L.product_stock(ops), spark, root, "operational", "stock_producto_terminado")
-    write_and_read(L.material_stock(ops), spark, root, "operational", "stock_material")
+    write_tables({
+        "total_venta": (L.sale_totals(ops), output_dir(spark, root, "operational", "total_venta")),
+        "stock_producto_terminado": (L.product_stock(ops),
+                                     output_dir(spark, root, "operational", "stock_producto_terminado")),
+        "stock_material": (L.material_stock(ops), output_dir(spark, root, "operational", "stock_material")),
+    })
     return reduce(DataFrame.unionByName, counts)

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebanista.jobs.common import marts, write_and_read
+from ebanista.jobs.common import marts, output_dir
 from ebanista.plans import reports as R
 from ebanista.plans import semantic as S
+from ebanista.sources.sinks import write_tables
 
 REPORT_YEAR, REPORT_MONTH, KPI_YEAR = 2025, 12, 2026
 
@@ -46,10 +47,10 @@ def kpi_table(spark: SparkSession, root: str) -> DataFrame:
 def report_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Write every page dataset; return all of them with their page name."""
     pages = R.report_refresh(marts(spark, root), REPORT_YEAR, REPORT_MONTH)
-    stored = [
-        write_and_read(df, spark, root, "reports", page).select(F.lit(page).alias("pagina"), "*")
-        for page, df in pages.items()
-    ]
+    paths = write_tables({page: (df, output_dir(spark, root, "reports", page))
+                          for page, df in pages.items()})
+    stored = [spark.read.parquet(paths[page]).select(F.lit(page).alias("pagina"), "*")
+              for page in pages]
     return reduce(DataFrame.unionByName, stored)
 
 
