@@ -49,9 +49,24 @@ def manifest_path(spark: SparkSession, root: str) -> str:
     return output_dir(spark, root, "marts", "_MANIFEST")
 
 
+def mart_code_version() -> str:
+    """Hash of the code that defines the marts, so a changed definition
+    never reads marts built by an earlier one."""
+    from pathlib import Path
+
+    import ebanista
+
+    base = Path(ebanista.__file__).parent
+    digest = hashlib.sha1()
+    for rel in ("plans/marts.py", "plans/staging.py", "sources/schemas.py", "functions/columns.py"):
+        digest.update((base / rel).read_bytes())
+    return digest.hexdigest()
+
+
 def record_marts(spark: SparkSession, root: str, paths: dict[str, str], sources: list) -> None:
-    """Record which mart versions were built from which source files."""
-    write_text(spark, manifest_path(spark, root), json.dumps({"sources": sources, "marts": paths}))
+    """Record which mart versions were built from which source files, by which code."""
+    manifest = {"sources": sources, "code": mart_code_version(), "marts": paths}
+    write_text(spark, manifest_path(spark, root), json.dumps(manifest))
 
 
 def marts(spark: SparkSession, root: str) -> Marts:
@@ -67,6 +82,8 @@ def marts(spark: SparkSession, root: str) -> Marts:
     if not text:
         return m
     manifest = json.loads(text)
+    if manifest.get("code") != mart_code_version():
+        return m
     if manifest.get("sources") != source_fingerprints(spark, root):
         return m
     for name, path in manifest.get("marts", {}).items():
