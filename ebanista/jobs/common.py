@@ -14,10 +14,6 @@ from ebanista.sources.schemas import SOURCE_TABLES
 from ebanista.sources.sinks import read_text, warehouse_root, write_table, write_text
 
 
-def staged(spark: SparkSession, root: str) -> Staged:
-    return Staged(RawTables(spark, root))
-
-
 def output_dir(spark: SparkSession, root: str, layer: str, name: str) -> str:
     """Folder of an output table of the sources under ``root``.
 
@@ -63,30 +59,50 @@ def mart_code_version() -> str:
     return digest.hexdigest()
 
 
-def record_marts(spark: SparkSession, root: str, paths: dict[str, str], sources: list) -> None:
-    """Record which mart versions were built from which source files, by which code."""
-    manifest = {"sources": sources, "code": mart_code_version(), "marts": paths}
+def record_marts(spark: SparkSession, root: str, paths: dict[str, str], sources: list,
+                 staging: dict[str, str] | None = None) -> None:
+    """Record which mart and staging versions were built from which source
+    files, by which code."""
+    manifest = {"sources": sources, "code": mart_code_version(), "marts": paths,
+                "staging": staging or {}}
     write_text(spark, manifest_path(spark, root), json.dumps(manifest))
 
 
+def published(spark: SparkSession, root: str) -> dict:
+    """The manifest of the last build when it still fits the sources and the
+    code (same source paths, modification times and sizes; same code hash),
+    else an empty dict."""
+    text = read_text(spark, manifest_path(spark, root))
+    if not text:
+        return {}
+    manifest = json.loads(text)
+    if manifest.get("code") != mart_code_version():
+        return {}
+    if manifest.get("sources") != source_fingerprints(spark, root):
+        return {}
+    return manifest
+
+
+def staged(spark: SparkSession, root: str) -> Staged:
+    """Staged tables of the sources under ``root``: the published staging
+    tables when the last build still fits, else planned from the raw rows.
+    Raw-named current rows (``Staged.current``) always come from the sources."""
+    st = Staged(RawTables(spark, root))
+    for name, path in published(spark, root).get("staging", {}).items():
+        # Staged tables are cached properties: a stored table replaces the plan.
+        st.__dict__[name] = spark.read.parquet(path)
+    return st
+
+
 def marts(spark: SparkSession, root: str) -> Marts:
     """The warehouse marts of the sources under ``root``.
 
     When ``warehouse_build`` has published marts from exactly the current
-    source files (same paths, modification times and sizes), those tables
-    are read instead of rebuilding the facts from the raw rows; otherwise
-    the marts are planned from the sources.
+    source files, those tables are read instead of rebuilding the facts from
+    the raw rows; otherwise the marts are planned from the sources.
     """
     m = Marts(staged(spark, root))
-    text = read_text(spark, manifest_path(spark, root))
-    if not text:
-        return m
-    manifest = json.loads(text)
-    if manifest.get("code") != mart_code_version():
-        return m
-    if manifest.get("sources") != source_fingerprints(spark, root):
-        return m
-    for name, path in manifest.get("marts", {}).items():
+    for name, path in published(spark, root).get("marts", {}).items():
         # Marts are cached properties: a stored table replaces the plan.
         m.__dict__[name] = spark.read.parquet(path)
     return m

@@ -149,7 +149,7 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
         rows.append(stored.agg(F.count(F.lit(1)).alias("filas")).select(
             F.lit(name).alias("tabla"), F.col("filas").cast("long")))
     # Published last: readers switch to these marts only once all are written.
-    record_marts(spark, root, paths, sources)
+    record_marts(spark, root, paths, sources, staging_paths)
     return _union(rows)
 
 
