@@ -17,7 +17,7 @@ from ebanista.sources.raw import RawTables
 from ebanista.sources.sinks import current_version, write_table, write_tables
 
 # Moment at which completed production orders are stamped.
-ORDER_UPDATE_AS_OF = "2026-06-01 00:00:00"
+ORDER_UPDATE_AS_OF = "2026-06-01 00:00:00Z"
 # Year reloaded by the sales reload job.
 RELOAD_YEAR = 2025
 
