@@ -38,3 +38,31 @@ def test_snapshot_keeps_every_stored_row_and_reruns_the_same(spark, data_dir):
     again = {r.tabla: r.filas for r in warehouse.source_ingest(spark, root).collect()}
     assert first == again
     assert first["venta"] == spark.read.parquet(f"{root}/venta.parquet").count()
+
+
+def test_published_marts_used_only_while_sources_unchanged(spark, data_dir, tmp_path):
+    import os
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from ebanista.jobs.common import marts, staged
+    from ebanista.sources.schemas import SOURCE_TABLES
+
+    root = str(tmp_path / "raw")
+    os.makedirs(root)
+    for name in SOURCE_TABLES:
+        shutil.copyfile(f"{data_dir}/sf0.001/{name}.parquet", f"{root}/{name}.parquet")
+    assert "fact_ventas" not in marts(spark, root).__dict__
+    warehouse.warehouse_build(spark, root).collect()
+    m = marts(spark, root)
+    assert "fact_ventas" in m.__dict__ and "detalle_venta" in staged(spark, root).__dict__
+    n = m.fact_ventas.count()
+    # Replace one source by its cash sales only: the published marts no longer fit.
+    held = str(tmp_path / "cash_sales")
+    spark.read.parquet(f"{root}/venta.parquet").where(F.col("tipo_venta_id") == 1).write.parquet(held)
+    os.remove(f"{root}/venta.parquet")
+    spark.read.parquet(held).coalesce(1).write.parquet(f"{root}/venta.parquet")
+    after = marts(spark, root)
+    assert "fact_ventas" not in after.__dict__
+    assert after.fact_ventas.count() < n
