@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebanista.llm import mixing, quality_rules, substring_dedup, suffix_dedup
+from ebanista.llm import (
+    decontamination, mixing, quality_rules, substring_dedup, suffix_dedup, token_counts, url_filters)
 from ebanista.llm.quality_rules import WORD
 
 
@@ -61,3 +64,69 @@ def trusted_text_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts per document and the verdict of the base rules and the n-gram score."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return quality_rules.judge(docs, table(spark, root, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the words inside passages of benchmark items, and those items."""
+    docs, items = table(spark, root, "documents"), table(spark, root, "benchmark")
+    leaks = decontamination.find_leaks(docs, items)
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    counts = leaks.select(
+        F.col("doc_id").alias("__id"), "version", F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"))
+    none = F.lit(0).cast("long")
+    words = F.coalesce(F.regexp_count("text", F.lit(decontamination.WORD)), none).cast("long")
+    return (docs.select("doc_id", words.alias("n_words"), F.xxhash64("text").alias("__text"))
+            .join(counts, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("version")), "left")
+            .select("doc_id", "n_words", F.coalesce("n_hit", none).alias("n_hit"),
+                    F.coalesce("n_items", none).alias("n_items"),
+                    F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
+                    (F.coalesce("n_hit", none) > 0).alias("contaminated")))
+
+
+# Host, start of the path, and verdict for every url below them.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Host and outcome (bad or not) of every page whose article is a labelled document.
+
+    A page and a document are the same text when they agree in all characters
+    but white space.
+    """
+    article = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?s)<article[^>]*>(?:<h1>.*?</h1>)?(.*)</article>", 1)
+    for pattern, character in ((r"<[^>]*>", ""), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
+                               ("&#(39|x27);", "'"), ("&amp;", "&")):
+        article = F.regexp_replace(article, pattern, character)
+
+    def key(text: Column) -> Column:
+        return F.xxhash64(F.regexp_replace(text, r"\s+", ""))
+
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    known = (docs.where("text is not null").select("doc_id", key(F.col("text")).alias("key"))
+             .join(labels.select("doc_id", bad.alias("bad")), "doc_id").groupBy("key").agg(F.max("bad").alias("bad")))
+    return (pages.select(url_filters.host_of("url").alias("host"), key(article).alias("key"))
+            .join(known, "key").select("host", "bad"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block each page's url by rule, else by its host's share of bad pages."""
+    pages = table(spark, root, "pages")
+    outcomes = page_outcomes(pages, table(spark, root, "documents"), table(spark, root, "labels"))
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = url_filters.judge_urls(pages, rules, outcomes).withColumnRenamed("url", "__url")
+    return (pages.select("page_id", "url").join(judged, F.col("url").eqNullSafe(F.col("__url")))
+            .select("page_id", "host", "path", "rule", "verdict", "bad_rate"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens per document under the 32,000-piece tokenizer in the folder that TOKENIZER_DIR names."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_tokens")
