@@ -83,10 +83,11 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
-def texts(batch: pa.RecordBatch, id_col: int = 0, text_col: int = 1) -> Iterator[Texts]:
+def texts(batch: pa.RecordBatch, id_col: int | None = 0, text_col: int = 1) -> Iterator[Texts]:
     """The batch's documents, in portions of about BATCH_BYTES; a longer document comes alone.
 
-    A null text has no bytes.  The arrays are views of the batch's memory.
+    A null text has no bytes.  Without ``id_col``, documents are numbered.  The
+    arrays are views of the batch's memory.
     """
     column = batch.column(text_col)
     if column.null_count:
@@ -96,7 +97,7 @@ def texts(batch: pa.RecordBatch, id_col: int = 0, text_col: int = 1) -> Iterator
     offsets = offsets[column.offset:column.offset + len(column) + 1].astype(np.int64)
     raw = column.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
-    ids = batch.column(id_col).to_numpy(zero_copy_only=False)
+    ids = np.arange(batch.num_rows) if id_col is None else batch.column(id_col).to_numpy(zero_copy_only=False)
     i = 0
     while i < len(ids):
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BATCH_BYTES, side="right")) - 1)
@@ -117,9 +118,9 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(t: Texts) -> Words:
-    """Byte ranges of the words: runs of characters other than white space."""
-    space = SPACES[t.data]
+def split_words(t: Texts, separators: np.ndarray = SPACES) -> Words:
+    """Byte ranges of the words: runs of bytes other than ``separators`` (a flag per byte value)."""
+    space = separators[t.data]
     full = t.offsets[:-1][t.offsets[:-1] < t.offsets[1:]]
     before = np.ones(len(space), dtype=bool)
     before[1:] = space[:-1]

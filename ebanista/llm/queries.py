@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebanista.llm import (
-    decontamination, mixing, quality_rules, substring_dedup, suffix_dedup, token_counts, url_filters)
+    decontamination, html_extraction, mixing, near_dedup, quality_classifier, quality_rules, substring_dedup,
+    suffix_dedup, token_counts, url_filters)
 from ebanista.llm.quality_rules import WORD
 
 
@@ -130,3 +131,20 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_tokens")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return html_extraction.extract_text(table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Log-odds of junk and of toxic text for every document, and whether it is kept."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return quality_classifier.classify(docs, table(spark, root, "labels")).drop("text")
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near-duplicates of each document, named by its smallest doc_id."""
+    return near_dedup.near_duplicates(table(spark, root, "documents")).select("doc_id", "class_id")
