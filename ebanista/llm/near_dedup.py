@@ -6,10 +6,11 @@ per hash function, so that two documents draw the same one with a probability
 equal to their weighted Jaccard similarity.  Documents that agree in a whole
 band of draws are candidates, and the exact similarity decides.
 
-Copies of one text are represented by one of them throughout.  Candidates of a
-band are compared with one centre each instead of with each other; those that
-differ from it are compared with a new centre in the next pass, until none are
-left.  So a band's work grows with its members, and no pair list with their square.
+Copies of one text are represented by one of them throughout.  In a large band,
+candidates are compared with one centre instead of with each other.  Those that do
+not end up in its class, be it through texts they met in other bands, go on to the
+next pass, where a band that is small by then is settled pair by pair.  So a band's
+work grows with its members, and no pair list with their square.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from ebanista.llm.scratch import python_steps, stored
 
 SHINGLE = 5
 BANDS, ROWS = 9, 3
+# Texts of one band that are compared with each other; four times as many in each
+# later pass, when few bands are left.
+SMALL_GROUP = 8
 # Cells of the table of document frequencies; a cell counts all shingles hashed to it.
 CELLS = 1 << 18
 # Extra weight of the rarest shingles.  Small, so that copies do not part because
@@ -176,20 +180,32 @@ def similar_texts(docs: DataFrame, copies: DataFrame, least: float) -> DataFrame
     wanted = copies.join(members.select("text_id").distinct(), "text_id")
     sets = docs.join(wanted, ["text_id", "version"]).select("text_id", "text")
     sets = stored(sets.mapInArrow(_keep_shingles, "text_id long, shingles binary"), "shingles")
-    links = None
-    while not members.isEmpty():
+    links, small = None, SMALL_GROUP
+    while True:
         # Centres differ from band to band, so that a text meets several of its group.
-        centres = members.groupBy("band").agg(F.min_by("text_id", F.xxhash64("text_id", "band")).alias("centre"))
-        members = members.join(centres, "band").where("text_id <> centre")
-        pairs = members.select("text_id", "centre").distinct()
+        groups = members.groupBy("band").agg(
+            F.count("*").alias("n"), F.min_by("text_id", F.xxhash64("text_id", "band")).alias("centre"))
+        members = members.join(groups, "band")
+        few = members.where(F.col("n") <= small).select("band", "text_id")
+        many = members.where((F.col("n") > small) & (F.col("text_id") != F.col("centre")))
+        pairs = (few.join(few.select("band", F.col("text_id").alias("centre")), "band")
+                 .where("text_id > centre").select("text_id", "centre")
+                 .unionAll(many.select("text_id", "centre")).distinct())
         pairs = pairs.join(sets, "text_id").join(
             sets.select(F.col("text_id").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
         judged = stored(pairs.mapInArrow(_compare(weights, least), "text_id long, centre long, alike boolean"), "links")
         found = judged.where("alike").select("text_id", "centre")
         links = found if links is None else links.unionAll(found)
-        unlike = judged.where("not alike").select("text_id", "centre")
-        members = stored(members.join(unlike, ["text_id", "centre"]).select("band", "text_id"), "open-bands")
-    return links if links is not None else members.select("text_id", F.col("text_id").alias("centre"))
+        if many.isEmpty():
+            return links
+        # Members already in the class of their centre are settled.
+        classes = connect(links)
+        named = classes.select(F.col("text_id").alias("centre"), F.col("class_id").alias("centre_class"))
+        members = stored(
+            many.join(classes, "text_id", "left").join(named, "centre", "left")
+            .where(F.coalesce("class_id", "text_id") != F.coalesce("centre_class", "centre"))
+            .select("band", "text_id"), "open-bands")
+        small *= 4
 
 
 def connect(links: DataFrame) -> DataFrame:
