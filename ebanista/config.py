@@ -37,11 +37,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "ebanista",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings (for command-line runs and tests)."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the recommended settings (for command-line runs and tests).
+
+    ``shuffle_partitions`` stays at the cluster's setting unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

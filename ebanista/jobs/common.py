@@ -1,17 +1,15 @@
-"""Shared set-up of the jobs: source bundle, output folders, published marts."""
+"""Shared set-up of the jobs: source bundle and output folders."""
 
 from __future__ import annotations
 
 import hashlib
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebanista.plans.marts import Marts
 from ebanista.plans.staging import Staged
-from ebanista.sources.raw import RawTables, fingerprint, table_path
-from ebanista.sources.schemas import SOURCE_TABLES
-from ebanista.sources.sinks import read_text, warehouse_root, write_table, write_text
+from ebanista.sources.raw import RawTables
+from ebanista.sources.sinks import warehouse_root, write_table
 
 
 def output_dir(spark: SparkSession, root: str, layer: str, name: str) -> str:
@@ -34,75 +32,11 @@ def write_and_read(df: DataFrame, spark: SparkSession, root: str, layer: str, na
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- published marts
-
-def source_fingerprints(spark: SparkSession, root: str) -> list:
-    """Path, modification time and size of every source table."""
-    return [list(fingerprint(spark, table_path(root, name))) for name in SOURCE_TABLES]
-
-
-def manifest_path(spark: SparkSession, root: str) -> str:
-    return output_dir(spark, root, "marts", "_MANIFEST")
-
-
-def mart_code_version() -> str:
-    """Hash of the code that defines the marts, so a changed definition
-    never reads marts built by an earlier one."""
-    from pathlib import Path
-
-    import ebanista
-
-    base = Path(ebanista.__file__).parent
-    digest = hashlib.sha1()
-    for rel in ("plans/marts.py", "plans/staging.py", "sources/schemas.py", "functions/columns.py"):
-        digest.update((base / rel).read_bytes())
-    return digest.hexdigest()
-
-
-def record_marts(spark: SparkSession, root: str, paths: dict[str, str], sources: list,
-                 staging: dict[str, str] | None = None) -> None:
-    """Record which mart and staging versions were built from which source
-    files, by which code."""
-    manifest = {"sources": sources, "code": mart_code_version(), "marts": paths,
-                "staging": staging or {}}
-    write_text(spark, manifest_path(spark, root), json.dumps(manifest))
-
-
-def published(spark: SparkSession, root: str) -> dict:
-    """The manifest of the last build when it still fits the sources and the
-    code (same source paths, modification times and sizes; same code hash),
-    else an empty dict."""
-    text = read_text(spark, manifest_path(spark, root))
-    if not text:
-        return {}
-    manifest = json.loads(text)
-    if manifest.get("code") != mart_code_version():
-        return {}
-    if manifest.get("sources") != source_fingerprints(spark, root):
-        return {}
-    return manifest
-
-
 def staged(spark: SparkSession, root: str) -> Staged:
-    """Staged tables of the sources under ``root``: the published staging
-    tables when the last build still fits, else planned from the raw rows.
-    Raw-named current rows (``Staged.current``) always come from the sources."""
-    st = Staged(RawTables(spark, root))
-    for name, path in published(spark, root).get("staging", {}).items():
-        # Staged tables are cached properties: a stored table replaces the plan.
-        st.__dict__[name] = spark.read.parquet(path)
-    return st
+    """Staged tables, planned from the raw tables under ``root``."""
+    return Staged(RawTables(spark, root))
 
 
 def marts(spark: SparkSession, root: str) -> Marts:
-    """The warehouse marts of the sources under ``root``.
-
-    When ``warehouse_build`` has published marts from exactly the current
-    source files, those tables are read instead of rebuilding the facts from
-    the raw rows; otherwise the marts are planned from the sources.
-    """
-    m = Marts(staged(spark, root))
-    for name, path in published(spark, root).get("marts", {}).items():
-        # Marts are cached properties: a stored table replaces the plan.
-        m.__dict__[name] = spark.read.parquet(path)
-    return m
+    """The warehouse marts, planned from the raw tables under ``root``."""
+    return Marts(staged(spark, root))

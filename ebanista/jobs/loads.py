@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebanista.jobs.common import output_dir, staged, write_and_read
-from ebanista.operators.merge import append_dedup, since_cursor
+from ebanista.operators.merge import append_dedup
 from ebanista.plans import ledgers as L
 from ebanista.plans import loads as LD
 from ebanista.plans.staging import Staged
@@ -23,21 +23,16 @@ RELOAD_YEAR = 2025
 
 
 def _merge_feed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Merge a change feed into its current table, reading only new cursor values.
+    """Merge a change feed into its current table.
 
-    The current table written by an earlier run is the target; the feed is
-    read from its high-water mark on (equal cursors again, since rows with the
-    same cursor may arrive late), so a rerun re-applies at most one cursor
-    value and, the merge being idempotent, changes nothing.
+    The current table written by an earlier run is the target.  The whole feed
+    is merged each time, so a row counts whenever it arrives; ``updated_at`` only
+    decides which version of a key wins.  Running twice changes nothing.
     """
-    feed = RawTables(spark, root)[table]
     folder = output_dir(spark, root, "current", table)
     path = current_version(spark, folder)
     target = spark.read.parquet(path) if path else None
-    high = None
-    if target is not None:
-        high = target.agg(F.max("updated_at")).first()[0]
-    merged = append_dedup(target, since_cursor(feed, "updated_at", high), "id", "updated_at")
+    merged = append_dedup(target, RawTables(spark, root)[table], "id", "updated_at")
     return spark.read.parquet(write_table(merged, folder))
 
 

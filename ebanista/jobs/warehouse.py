@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebanista.jobs.common import (
-    marts, output_dir, record_marts, source_fingerprints, staged, write_and_read,
+    marts, output_dir, staged, write_and_read,
 )
 from ebanista.plans import marts as W
 from ebanista.plans import quality as Q
 from ebanista.plans.staging import KEY_NAMES
 from ebanista.sources.raw import RawTables
 from ebanista.sources.schemas import SOURCE_TABLES
-from ebanista.sources.sinks import write_tables
+from ebanista.sources.sinks import write_table, write_tables
 
 
 def mart_layout(df: DataFrame, name: str) -> DataFrame:
@@ -126,7 +126,6 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     on the current source rows; their failure counts are written next to the
     marts without stopping the build.
     """
-    sources = source_fingerprints(spark, root)
     st = staged(spark, root)
     staging_paths = write_tables({
         name: (getattr(st, name), output_dir(spark, root, "staging", name)) for name in KEY_NAMES})
@@ -135,21 +134,22 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
         # plan, so every mart below reads the written staging table.
         st.__dict__[name] = spark.read.parquet(path)
     m = W.Marts(st)
+    paths: dict[str, str] = {}
+    # Each layer is complete before the next one starts.
+    for layer in ("dim_", "fact_"):
+        written = write_tables({
+            name: (mart_layout(getattr(m, name), name), output_dir(spark, root, "marts", name))
+            for name in BUILT_MARTS if name.startswith(layer)})
+        paths |= written
+        for name, path in written.items():
+            m.__dict__[name] = spark.read.parquet(path)
+    write_table(Q.check_failure_counts(st), output_dir(spark, root, "audit", "data_tests"))
     rows = []
-    # The data tests read the current source rows, not the marts, so they run
-    # alongside the mart writes.
-    outputs = {name: (mart_layout(getattr(m, name), name), output_dir(spark, root, "marts", name))
-               for name in BUILT_MARTS}
-    outputs["data_tests"] = (Q.check_failure_counts(st), output_dir(spark, root, "audit", "data_tests"))
-    paths = write_tables(outputs)
-    paths.pop("data_tests")
     for name in BUILT_MARTS:
         stored = spark.read.parquet(paths[name])
         stored.createOrReplaceTempView(f"marts_{name}")
         rows.append(stored.agg(F.count(F.lit(1)).alias("filas")).select(
             F.lit(name).alias("tabla"), F.col("filas").cast("long")))
-    # Published last: readers switch to these marts only once all are written.
-    record_marts(spark, root, paths, sources, staging_paths)
     return _union(rows)
 
 

@@ -26,13 +26,6 @@ def append_dedup(target: DataFrame | None, batch: DataFrame, key: str | list[str
     return latest_by_key(rows, key, cursor)
 
 
-def since_cursor(batch: DataFrame, cursor: str, high_water) -> DataFrame:
-    """Rows at or after the high-water mark (equal cursors are re-read; nulls too)."""
-    if high_water is None:
-        return batch
-    return batch.where((F.col(cursor) >= F.lit(high_water)) | F.col(cursor).isNull())
-
-
 def update_where(target: DataFrame, changes: DataFrame, key: str,
                  columns: dict[str, str], stamp_column: str | None = None,
                  stamp: Column | None = None) -> DataFrame:

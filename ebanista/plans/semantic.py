@@ -168,6 +168,13 @@ def summarize(m: Marts, measures: list[str], by: list[str] | None = None,
     by = list(by or [])
     filters = dict(filters or {})
     chosen = [MEASURES[name] for name in measures]
+    # Measures that ignore different filters are evaluated apart and joined by group.
+    apart: dict[frozenset, list[str]] = {}
+    for ms in chosen:
+        apart.setdefault(frozenset(ms.ignores) & frozenset(filters), []).append(ms.name)
+    if len(apart) > 1:
+        return _joined_by_group([summarize(m, names, by, filters) for names in apart.values()],
+                                [alias_of(a) for a in by], measures)
     facts = sorted({f for ms in chosen for f in ms.parts})
     for attr in by:
         if not any(_relates(f, attr) for f in facts):
@@ -193,6 +200,8 @@ def summarize(m: Marts, measures: list[str], by: list[str] | None = None,
             *[fn().alias(name) for name, fn in parts.items()])
         frames.append((keys, agg))
 
+    # The fact with the most grouping keys first: those without any only add values to its groups.
+    frames.sort(key=lambda frame: -len(frame[0]))
     out_keys, out = frames[0]
     for keys, agg in frames[1:]:
         shared = [alias_of(a) for a in keys if a in out_keys]
@@ -230,6 +239,19 @@ def summarize(m: Marts, measures: list[str], by: list[str] | None = None,
     return result.where(any_value)
 
 
+def _joined_by_group(parts: list[DataFrame], keys: list[str], measures: list[str]) -> DataFrame:
+    """Results for the same groups side by side; a group may be missing in some of them."""
+    out = parts[0]
+    for part in parts[1:]:
+        named = part.select(*[F.col(k).alias(f"__{k}") for k in keys],
+                            *[c for c in part.columns if c not in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys] or F.lit(True)
+        joined = out.join(named, same, "full_outer")
+        out = joined.select(*[F.coalesce(k, f"__{k}").alias(k) for k in keys],
+                            *[c for c in joined.columns if c not in keys and not c.startswith("__")])
+    return out.select(*keys, *measures)
+
+
 def to_long(df: DataFrame, visual: str, group: Column | None, measures: list[str],
             keep_nulls: bool = False) -> DataFrame:
     """Report dataset in long form: (visual, grupo, medida, valor double)."""

@@ -35,8 +35,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    # One step, so that a reader or a crash never meets a missing file.
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(tmp), fs.makeQualified(hpath), overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -99,33 +103,13 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def full_refresh(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table with ``df`` (a full snapshot) and return the stored rows."""
-    path = write_table(df, table_dir, partition_by)
-    return df.sparkSession.read.parquet(path)
-
-
-def publish(tables: dict[str, DataFrame], root: str, layer: str,
-            partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
-    """Write every table of a layer under ``<root>/<layer>/<name>``; return paths.
-
-    Views of a layer are also registered as temporary views named
-    ``<layer>_<name>`` so that SQL users can query them.
-    """
-    paths = {}
-    for name, df in tables.items():
-        table_dir = f"{root.rstrip('/')}/{layer}/{name}"
-        paths[name] = write_table(df, table_dir, (partition_by or {}).get(name))
-        df.sparkSession.read.parquet(paths[name]).createOrReplaceTempView(f"{layer}_{name}")
-    return paths
-
-
-def exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it is."""
     _, fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
 __all__ = [
-    "warehouse_root", "write_table", "read_table", "full_refresh", "publish",
-    "current_version", "exists", "read_text", "write_text",
+    "warehouse_root", "write_table", "write_tables", "read_table", "current_version", "is_folder", "read_text",
+    "write_text",
 ]

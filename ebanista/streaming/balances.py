@@ -18,13 +18,12 @@ Design, shared by the three streams:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebanista.sources.schemas import RAW_SCHEMAS
+from ebanista.sources.sinks import is_folder
 
 D18_2 = T.DecimalType(18, 2)
 
@@ -39,8 +38,7 @@ def read_stream(spark: SparkSession, root: str, table: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = f"{root.rstrip('/')}/{table}.parquet"
-    local = path[5:] if path.startswith("file:") else path
-    if os.path.isdir(local):
+    if is_folder(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 

@@ -183,3 +183,24 @@ def test_approximate_ticket_within_two_percent(spark, data_dir):
     for k, e in exact.items():
         if e.ticket_promedio:
             assert abs(approx[k].ticket_promedio - e.ticket_promedio) <= 0.02 * abs(e.ticket_promedio)
+
+
+def test_summary_filters_reach_only_their_own_measures(spark, data_dir):
+    from ebanista.jobs.common import marts
+    from ebanista.plans.semantic import summarize
+
+    m = marts(spark, f"{data_dir}/sf0.001")
+    only = {"dim_categoria_gasto.tipo_gasto": ["variable"]}
+    alone = summarize(m, ["total_gastos"], filters=only).first().total_gastos
+    both = summarize(m, ["total_gastos", "gastos_fijos"], filters=only).first()
+    assert both.total_gastos == alone
+    assert both.gastos_fijos == summarize(m, ["gastos_fijos"], filters=only).first().gastos_fijos
+
+
+def test_summary_groups_by_keys_of_one_fact_only(spark, data_dir):
+    from ebanista.jobs.common import marts
+    from ebanista.plans.semantic import summarize
+
+    m = marts(spark, f"{data_dir}/sf0.001")
+    rows = summarize(m, ["gastos_pct_ventas"], by=["dim_producto.nombre"])
+    assert rows.count() > 1

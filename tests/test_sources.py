@@ -40,29 +40,41 @@ def test_snapshot_keeps_every_stored_row_and_reruns_the_same(spark, data_dir):
     assert first["venta"] == spark.read.parquet(f"{root}/venta.parquet").count()
 
 
-def test_published_marts_used_only_while_sources_unchanged(spark, data_dir, tmp_path):
+def test_measures_and_builds_see_a_file_added_to_a_partition_folder(spark, data_dir, tmp_path):
     import os
-    import shutil
 
-    from pyspark.sql import functions as F
-
-    from ebanista.jobs.common import marts, staged
+    from ebanista.jobs.common import marts
     from ebanista.sources.schemas import SOURCE_TABLES
 
-    root = str(tmp_path / "raw")
-    os.makedirs(root)
+    root = str(tmp_path)
     for name in SOURCE_TABLES:
-        shutil.copyfile(f"{data_dir}/sf0.001/{name}.parquet", f"{root}/{name}.parquet")
-    assert "fact_ventas" not in marts(spark, root).__dict__
-    warehouse.warehouse_build(spark, root).collect()
-    m = marts(spark, root)
-    assert "fact_ventas" in m.__dict__ and "detalle_venta" in staged(spark, root).__dict__
-    n = m.fact_ventas.count()
-    # Replace one source by its cash sales only: the published marts no longer fit.
-    held = str(tmp_path / "cash_sales")
-    spark.read.parquet(f"{root}/venta.parquet").where(F.col("tipo_venta_id") == 1).write.parquet(held)
-    os.remove(f"{root}/venta.parquet")
-    spark.read.parquet(held).coalesce(1).write.parquet(f"{root}/venta.parquet")
-    after = marts(spark, root)
-    assert "fact_ventas" not in after.__dict__
-    assert after.fact_ventas.count() < n
+        if name != "detalle_venta":
+            os.symlink(f"{data_dir}/sf0.001/{name}.parquet", f"{root}/{name}.parquet")
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/detalle_venta.parquet")
+    lines.where("id % 2 = 0").write.parquet(f"{root}/detalle_venta.parquet/parte=1")
+
+    def built() -> int:
+        return {r.tabla: r.filas for r in warehouse.warehouse_build(spark, root).collect()}["fact_ventas"]
+
+    half = marts(spark, root).fact_ventas.count()
+    assert built() == half
+    lines.where("id % 2 = 1").write.mode("append").parquet(f"{root}/detalle_venta.parquet/parte=1")
+    whole = marts(spark, root).fact_ventas.count()
+    assert whole > half and built() == whole
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_change_feed_keeps_rows_that_arrive_late(spark, data_dir, tmp_path, order):
+    from ebanista.jobs import loads
+
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/cliente.parquet")
+    cut = rows.selectExpr("percentile_approx(updated_at, 0.5)").first()[0]
+    early = rows.updated_at < cut
+    batches = [rows.where(early), rows.where(~early)]
+    folder = f"{tmp_path}/cliente.parquet"
+    for k in (*order, order[1]):
+        batches[k].write.mode("append").parquet(folder)
+        merged = loads.customer_current_state(spark, str(tmp_path))
+    expected = loads.customer_current_state(spark, f"{data_dir}/sf0.001")
+    assert merged.count() == expected.count() == rows.select("id").distinct().count()
+    assert merged.exceptAll(expected).count() == 0
