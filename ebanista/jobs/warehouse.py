@@ -59,6 +59,24 @@ def dim_categoria_gasto(spark: SparkSession, root: str) -> DataFrame:
     return _mart(spark, root, "dim_categoria_gasto")
 
 
+def _code_dimension(spark: SparkSession, root: str, name: str, codes: DataFrame, used: DataFrame) -> DataFrame:
+    """Write a dimension of catalogue codes; a code in use without a name gets a row with a null name."""
+    key, label = codes.columns
+    named = F.broadcast(codes.select(F.col(key).alias("__key"), label))  # one row per catalogue code
+    every = codes.select(key).union(used.where(F.col(key).isNotNull()).select(key)).distinct()
+    rows = every.join(named, F.col(key) == F.col("__key"), "left").select(key, label)
+    return write_and_read(rows, spark, root, "marts", name)
+
+
+def dim_destino_prod(spark: SparkSession, root: str) -> DataFrame:
+    return _code_dimension(spark, root, "dim_destino_prod", W.dim_destino_prod(spark),
+                           RawTables(spark, root).produccion)
+
+
+def dim_tipo_venta(spark: SparkSession, root: str) -> DataFrame:
+    return _code_dimension(spark, root, "dim_tipo_venta", W.dim_tipo_venta(spark), RawTables(spark, root).venta)
+
+
 def fact_ventas(spark: SparkSession, root: str) -> DataFrame:
     return _mart(spark, root, "fact_ventas")
 

@@ -204,3 +204,17 @@ def test_summary_groups_by_keys_of_one_fact_only(spark, data_dir):
     m = marts(spark, f"{data_dir}/sf0.001")
     rows = summarize(m, ["gastos_pct_ventas"], by=["dim_producto.nombre"])
     assert rows.count() > 1
+
+
+def test_code_dimensions_cover_unnamed_codes(spark, tmp_path):
+    from ebanista.jobs import warehouse
+    from ebanista.sources.schemas import RAW_SCHEMAS
+
+    for table, column in (("venta", "tipo_venta_id"), ("produccion", "destino_id")):
+        schema = RAW_SCHEMAS[table]
+        rows = [tuple(code if f.name == column else None for f in schema.fields) for code in (1, 9, 9, None)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    sales = {r.tipo_venta_id: r.tipo_venta for r in warehouse.dim_tipo_venta(spark, str(tmp_path)).collect()}
+    assert sales == {1: "Contado", 2: "Crédito", 9: None}
+    made = {r.destino_id: r.destino for r in warehouse.dim_destino_prod(spark, str(tmp_path)).collect()}
+    assert set(made) == {1, 2, 3, 4, 5, 9} and made[9] is None and made[1] == "Stock + pedidos"
