@@ -9,8 +9,9 @@ band of draws are candidates, and the exact similarity decides.
 Copies of one text are represented by one of them throughout.  In a large band,
 candidates are compared with one centre instead of with each other.  Those that do
 not end up in its class, be it through texts they met in other bands, go on to the
-next pass, where a band that is small by then is settled pair by pair.  So a band's
-work grows with its members, and no pair list with their square.
+next pass, where a band that is small by then is settled pair by pair.  Many noisy
+copies of one text can share a band though no two of them are alike; the weight that
+each has to itself rules such pairs out before any list of them is made.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebanista.llm import fingerprints as fp
@@ -35,6 +36,8 @@ CELLS = 1 << 18
 # Extra weight of the rarest shingles.  Small, so that copies do not part because
 # there are many of them and what they share is therefore frequent.
 RARE = 0.25
+# Room for rounding when sizes rule out a pair.
+ROUNDING = 1e-5
 
 # Tables of 2^16 equally likely values: Gamma(2, 1), and the log of another.
 _GRID = (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -130,6 +133,41 @@ def _draw(weights: np.ndarray):
     return run
 
 
+def _spread_shingles(weights: np.ndarray):
+    """A row per distinct shingle of each text: its weight there, and that of the whole text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text_id, shingles_of in zip(batch.column(0).to_pylist(), batch.column(1)):
+                values, counts = np.unique(np.frombuffer(shingles_of.as_buffer(), np.uint32), return_counts=True)
+                own = counts * weights[_cell(values.astype(np.uint64))].astype(np.float64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(values), text_id)), pa.array(values.view(np.int32)), pa.array(own),
+                     pa.array(np.full(len(values), own.sum()))], names=["text_id", "shingle", "weight", "size"])
+    return run
+
+
+def _with_own_weight(members: DataFrame, sets: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """``members`` with each text's ``size`` (weight) and ``alone``, the part that no other member has.
+
+    Texts with too large a part alone to be similar to any other member are left out.
+    """
+    texts = sets.join(members.select("text_id").distinct(), "text_id", "left_semi")
+    rows = texts.mapInArrow(_spread_shingles(weights), "text_id long, shingle int, weight double, size double")
+    rows = stored(rows, "open-shingles")
+    alone = rows.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("text_id").alias("text_id"), F.sum("weight").alias("alone")).where("n = 1")
+    sizes = rows.groupBy("text_id").agg(F.min("size").alias("size"))
+    sizes = sizes.join(alone.groupBy("text_id").agg(F.sum("alone").alias("alone")), "text_id", "left").fillna(0.0, "alone")
+    return members.join(sizes.where(F.col("alone") <= F.col("size") * (1 - least + ROUNDING)), "text_id")
+
+
+def _may_be_alike(least: float) -> Column:
+    """Whether the sizes of texts a and b, and what each has alone, leave room for that similarity."""
+    size, other = F.col("a.size"), F.col("b.size")
+    return ((F.least(size, other) >= F.greatest(size, other) * (least - ROUNDING))
+            & (F.col("a.alone") + F.col("b.alone") <= (size + other) * ((1 - least) / (1 + least) + ROUNDING)))
+
+
 def _keep_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's shingles as sorted 32-bit numbers, repeated by frequency."""
     for batch in batches:
@@ -181,15 +219,21 @@ def similar_texts(docs: DataFrame, copies: DataFrame, least: float) -> DataFrame
     sets = docs.join(wanted, ["text_id", "version"]).select("text_id", "text")
     sets = stored(sets.mapInArrow(_keep_shingles, "text_id long, shingles binary"), "shingles")
     links, small = None, SMALL_GROUP
+    # Not known for the first pass, in which they rule nothing out.
+    members = members.withColumns({"size": F.lit(0.0), "alone": F.lit(0.0)})
     while True:
-        # Centres differ from band to band, so that a text meets several of its group.
+        # The centre is the text with least alone: among noisy copies, the cleanest.  Ties
+        # fall differently from band to band, so that a text meets several of its group.
+        part = F.coalesce(F.try_divide("alone", "size"), F.lit(0.0))
         groups = members.groupBy("band").agg(
-            F.count("*").alias("n"), F.min_by("text_id", F.xxhash64("text_id", "band")).alias("centre"))
+            F.count("*").alias("n"),
+            F.min_by("text_id", F.struct(part, F.xxhash64("text_id", "band"))).alias("centre"))
         members = members.join(groups, "band")
-        few = members.where(F.col("n") <= small).select("band", "text_id")
+        few = members.where(F.col("n") <= small).select("band", "text_id", "size", "alone")
         many = members.where((F.col("n") > small) & (F.col("text_id") != F.col("centre")))
-        pairs = (few.join(few.select("band", F.col("text_id").alias("centre")), "band")
-                 .where("text_id > centre").select("text_id", "centre")
+        pairs = (few.alias("a").join(few.alias("b"), (F.col("a.band") == F.col("b.band"))
+                                     & (F.col("a.text_id") > F.col("b.text_id")) & _may_be_alike(least))
+                 .select("a.text_id", F.col("b.text_id").alias("centre"))
                  .unionAll(many.select("text_id", "centre")).distinct())
         pairs = pairs.join(sets, "text_id").join(
             sets.select(F.col("text_id").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
@@ -205,6 +249,7 @@ def similar_texts(docs: DataFrame, copies: DataFrame, least: float) -> DataFrame
             many.join(classes, "text_id", "left").join(named, "centre", "left")
             .where(F.coalesce("class_id", "text_id") != F.coalesce("centre_class", "centre"))
             .select("band", "text_id"), "open-bands")
+        members = stored(_with_own_weight(members, sets, weights, least), "open-texts")
         small *= 4
 
 
