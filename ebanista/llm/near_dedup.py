@@ -222,19 +222,20 @@ def similar_texts(docs: DataFrame, copies: DataFrame, least: float) -> DataFrame
     # Not known for the first pass, in which they rule nothing out.
     members = members.withColumns({"size": F.lit(0.0), "alone": F.lit(0.0)})
     while True:
-        # The centre is the text with least alone: among noisy copies, the cleanest.  Ties
-        # fall differently from band to band, so that a text meets several of its group.
-        part = F.coalesce(F.try_divide("alone", "size"), F.lit(0.0))
+        # The centre is the text with least alone: among noisy copies, the cleanest.  A second
+        # one differs from band to band, so that a text meets several of its group.
+        part, draw = F.coalesce(F.try_divide("alone", "size"), F.lit(0.0)), F.xxhash64("text_id", "band")
         groups = members.groupBy("band").agg(
-            F.count("*").alias("n"),
-            F.min_by("text_id", F.struct(part, F.xxhash64("text_id", "band"))).alias("centre"))
+            F.count("*").alias("n"), F.min_by("text_id", F.struct(part, draw)).alias("centre"),
+            F.min_by("text_id", draw).alias("second"))
         members = members.join(groups, "band")
         few = members.where(F.col("n") <= small).select("band", "text_id", "size", "alone")
         many = members.where((F.col("n") > small) & (F.col("text_id") != F.col("centre")))
+        seconds = many.where("text_id <> second").select("text_id", F.col("second").alias("centre"))
         pairs = (few.alias("a").join(few.alias("b"), (F.col("a.band") == F.col("b.band"))
                                      & (F.col("a.text_id") > F.col("b.text_id")) & _may_be_alike(least))
                  .select("a.text_id", F.col("b.text_id").alias("centre"))
-                 .unionAll(many.select("text_id", "centre")).distinct())
+                 .unionAll(many.select("text_id", "centre")).unionAll(seconds).distinct())
         pairs = pairs.join(sets, "text_id").join(
             sets.select(F.col("text_id").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
         judged = stored(pairs.mapInArrow(_compare(weights, least), "text_id long, centre long, alike boolean"), "links")
