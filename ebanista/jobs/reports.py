@@ -16,37 +16,42 @@ from ebanista.sources.sinks import write_tables
 REPORT_YEAR, REPORT_MONTH, KPI_YEAR = 2025, 12, 2026
 
 
-def executive_summary(spark: SparkSession, root: str) -> DataFrame:
-    return R.executive_summary(marts(spark, root), REPORT_YEAR, REPORT_MONTH)
+def executive_summary(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                      month: int = REPORT_MONTH) -> DataFrame:
+    return R.executive_summary(marts(spark, root), year, month)
 
 
 def production_report(spark: SparkSession, root: str) -> DataFrame:
     return R.production_report(marts(spark, root))
 
 
-def inventory_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.inventory_report(marts(spark, root), REPORT_YEAR, REPORT_MONTH)
+def inventory_report(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                     month: int = REPORT_MONTH) -> DataFrame:
+    return R.inventory_report(marts(spark, root), year, month)
 
 
-def expense_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.expense_report(marts(spark, root), REPORT_YEAR, REPORT_MONTH)
+def expense_report(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                   month: int = REPORT_MONTH) -> DataFrame:
+    return R.expense_report(marts(spark, root), year, month)
 
 
-def year_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return R.year_comparison(marts(spark, root), REPORT_YEAR)
+def year_comparison(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
+    return R.year_comparison(marts(spark, root), year)
 
 
-def year_month_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return R.year_month_comparison(marts(spark, root), REPORT_YEAR, REPORT_MONTH)
+def year_month_comparison(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                          month: int = REPORT_MONTH) -> DataFrame:
+    return R.year_month_comparison(marts(spark, root), year, month)
 
 
-def kpi_table(spark: SparkSession, root: str) -> DataFrame:
-    return R.kpi_table(marts(spark, root), KPI_YEAR)
+def kpi_table(spark: SparkSession, root: str, year: int = KPI_YEAR) -> DataFrame:
+    return R.kpi_table(marts(spark, root), year)
 
 
-def report_refresh(spark: SparkSession, root: str) -> DataFrame:
+def report_refresh(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                   month: int = REPORT_MONTH) -> DataFrame:
     """Write every page dataset; return all of them with their page name."""
-    pages = R.report_refresh(marts(spark, root), REPORT_YEAR, REPORT_MONTH)
+    pages = R.report_refresh(marts(spark, root), year, month)
     paths = write_tables({page: (df, output_dir(spark, root, "reports", page))
                           for page, df in pages.items()})
     stored = [spark.read.parquet(paths[page]).select(F.lit(page).alias("pagina"), "*")
