@@ -6,12 +6,11 @@ per hash function, so that two documents draw the same one with a probability
 equal to their weighted Jaccard similarity.  Documents that agree in a whole
 band of draws are candidates, and the exact similarity decides.
 
-Copies of one text are represented by one of them throughout.  In a large band,
-candidates are compared with one centre instead of with each other.  Those that do
-not end up in its class, be it through texts they met in other bands, go on to the
-next pass, where a band that is small by then is settled pair by pair.  Many noisy
-copies of one text can share a band though no two of them are alike; the weight that
-each has to itself rules such pairs out before any list of them is made.
+Copies of one text are represented by one of them throughout.  In a large band, all
+texts are first compared with two centres, which puts most copies of one text into one
+class.  Many noisy copies can share a band though few of them are alike, so all texts of
+the band that are in different classes by then are compared too, block by block: a block's
+texts are sent once for many comparisons.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebanista.llm import fingerprints as fp
@@ -28,17 +27,15 @@ from ebanista.llm.scratch import python_steps, stored
 
 SHINGLE = 5
 BANDS, ROWS = 9, 3
-# Texts of one band that are compared with each other; four times as many in each
-# later pass, when few bands are left.
+# Texts of one band that are compared with each other at once, without centres.
 SMALL_GROUP = 8
+# Texts in one block of a larger band.
+BLOCK = 128
 # Cells of the table of document frequencies; a cell counts all shingles hashed to it.
 CELLS = 1 << 18
 # Extra weight of the rarest shingles.  Small, so that copies do not part because
 # there are many of them and what they share is therefore frequent.
 RARE = 0.25
-# Room for rounding when sizes rule out a pair.
-ROUNDING = 1e-5
-
 # Tables of 2^16 equally likely values: Gamma(2, 1), and the log of another.
 _GRID = (np.arange(1 << 16) + 0.5) / (1 << 16)
 
@@ -133,41 +130,6 @@ def _draw(weights: np.ndarray):
     return run
 
 
-def _spread_shingles(weights: np.ndarray):
-    """A row per distinct shingle of each text: its weight there, and that of the whole text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text_id, shingles_of in zip(batch.column(0).to_pylist(), batch.column(1)):
-                values, counts = np.unique(np.frombuffer(shingles_of.as_buffer(), np.uint32), return_counts=True)
-                own = counts * weights[_cell(values.astype(np.uint64))].astype(np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(values), text_id)), pa.array(values.view(np.int32)), pa.array(own),
-                     pa.array(np.full(len(values), own.sum()))], names=["text_id", "shingle", "weight", "size"])
-    return run
-
-
-def _with_own_weight(members: DataFrame, sets: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """``members`` with each text's ``size`` (weight) and ``alone``, the part that no other member has.
-
-    Texts with too large a part alone to be similar to any other member are left out.
-    """
-    texts = sets.join(members.select("text_id").distinct(), "text_id", "left_semi")
-    rows = texts.mapInArrow(_spread_shingles(weights), "text_id long, shingle int, weight double, size double")
-    rows = stored(rows, "open-shingles")
-    alone = rows.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("text_id").alias("text_id"), F.sum("weight").alias("alone")).where("n = 1")
-    sizes = rows.groupBy("text_id").agg(F.min("size").alias("size"))
-    sizes = sizes.join(alone.groupBy("text_id").agg(F.sum("alone").alias("alone")), "text_id", "left").fillna(0.0, "alone")
-    return members.join(sizes.where(F.col("alone") <= F.col("size") * (1 - least + ROUNDING)), "text_id")
-
-
-def _may_be_alike(least: float) -> Column:
-    """Whether the sizes of texts a and b, and what each has alone, leave room for that similarity."""
-    size, other = F.col("a.size"), F.col("b.size")
-    return ((F.least(size, other) >= F.greatest(size, other) * (least - ROUNDING))
-            & (F.col("a.alone") + F.col("b.alone") <= (size + other) * ((1 - least) / (1 + least) + ROUNDING)))
-
-
 def _keep_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's shingles as sorted 32-bit numbers, repeated by frequency."""
     for batch in batches:
@@ -202,9 +164,63 @@ def _compare(weights: np.ndarray, least: float):
     return run
 
 
+def _join_classes(weights: np.ndarray, least: float):
+    """Links between the classes of some texts, from all pairs of texts in different classes.
+
+    Each class is linked to the smallest one that it is connected with.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        classes = rows["class_id"].to_numpy()
+        _, kind, members = np.unique(classes, return_inverse=True, return_counts=True)
+        # The largest class comes last, where it has nothing left to meet.
+        order = np.lexsort((kind, members[kind]))
+        classes, sets = classes[order], rows["shingles"].take(order)
+        sets = [np.unique(np.frombuffer(s.as_buffer(), np.uint32), return_counts=True) for s in sets]
+        begin = np.append(0, np.cumsum([len(values) for values, _ in sets]))
+        values, at = np.unique(np.concatenate([values for values, _ in sets]), return_inverse=True)
+        counts = np.concatenate([n for _, n in sets])
+        each = weights[_cell(values.astype(np.uint64))].astype(np.float64)[at]
+        sizes = np.add.reduceat(counts * each, begin[:-1])
+        held, joined = np.zeros(len(values), dtype=np.int64), classes.copy()
+        for i in range(len(sets) - 1):
+            if (joined[i + 1:] == joined[i]).all():
+                continue
+            own, rest = slice(begin[i], begin[i + 1]), slice(begin[i + 1], None)
+            held[at[own]] = counts[own]
+            shared = np.add.reduceat(np.minimum(held[at[rest]], counts[rest]) * each[rest], begin[i + 1:-1] - begin[i + 1])
+            held[at[own]] = 0
+            alike = i + 1 + np.flatnonzero(shared >= least * (sizes[i] + sizes[i + 1:] - shared))
+            for j in alike:
+                if joined[j] != joined[i]:
+                    joined[(joined == joined[i]) | (joined == joined[j])] = min(joined[i], joined[j])
+        pairs = np.unique(np.stack([classes, joined], axis=1)[classes != joined], axis=0)
+        return pa.table({"text_id": pairs[:, 0], "centre": pairs[:, 1]})
+    return run
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """``members`` (band, text_id, class_id), once for each pair of blocks in which a text meets others.
+
+    The largest class of a band has blocks of its own, which do not meet each other.
+    Bands of one class are left out.
+    """
+    bands = (members.groupBy("band", "class_id").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max_by("class_id", F.struct("n", "class_id")).alias("main"),
+                  F.ceil(F.max("n") / BLOCK).alias("first"), F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("others"))
+             .where("others > 0"))
+    main, draw = F.col("class_id") == F.col("main"), F.xxhash64("text_id")
+    block = F.when(main, F.pmod(draw, "first")).otherwise(F.col("first") + F.pmod(draw, "others"))
+    met = F.sequence(F.when(main, F.col("first")).otherwise(F.lit(0)), F.col("first") + F.col("others") - 1)
+    return (members.join(bands, "band").withColumn("block", block).withColumn("other", F.explode(met))
+            .where("block <> other").select(
+                "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "text_id", "class_id"))
+
+
 def similar_texts(docs: DataFrame, copies: DataFrame, least: float) -> DataFrame:
     """Links (text_id, centre) between different texts of at least ``least`` similarity.
 
+    They connect all texts that share a band and are so similar, directly or through others.
     ``copies`` names the document that stands for each text of ``docs`` (doc_id,
     version, text): text_id and version.
     """
@@ -213,45 +229,35 @@ def similar_texts(docs: DataFrame, copies: DataFrame, least: float) -> DataFrame
     drawn = docs.mapInArrow(_draw(weights), "text_id long, version long, bands array<long>")
     drawn = drawn.join(copies, ["text_id", "version"], "left_semi")
     members = stored(drawn.select("text_id", F.explode("bands").alias("band")).where("band <> 0"), "bands")
-    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(crowded, "band"), "shared-bands")
     wanted = copies.join(members.select("text_id").distinct(), "text_id")
     sets = docs.join(wanted, ["text_id", "version"]).select("text_id", "text")
     sets = stored(sets.mapInArrow(_keep_shingles, "text_id long, shingles binary"), "shingles")
-    links, small = None, SMALL_GROUP
-    # Not known for the first pass, in which they rule nothing out.
-    members = members.withColumns({"size": F.lit(0.0), "alone": F.lit(0.0)})
-    while True:
-        # The centre is the text with least alone: among noisy copies, the cleanest.  A second
-        # one differs from band to band, so that a text meets several of its group.
-        part, draw = F.coalesce(F.try_divide("alone", "size"), F.lit(0.0)), F.xxhash64("text_id", "band")
-        groups = members.groupBy("band").agg(
-            F.count("*").alias("n"), F.min_by("text_id", F.struct(part, draw)).alias("centre"),
-            F.min_by("text_id", draw).alias("second"))
-        members = members.join(groups, "band")
-        few = members.where(F.col("n") <= small).select("band", "text_id", "size", "alone")
-        many = members.where((F.col("n") > small) & (F.col("text_id") != F.col("centre")))
-        seconds = many.where("text_id <> second").select("text_id", F.col("second").alias("centre"))
-        pairs = (few.alias("a").join(few.alias("b"), (F.col("a.band") == F.col("b.band"))
-                                     & (F.col("a.text_id") > F.col("b.text_id")) & _may_be_alike(least))
-                 .select("a.text_id", F.col("b.text_id").alias("centre"))
-                 .unionAll(many.select("text_id", "centre")).unionAll(seconds).distinct())
-        pairs = pairs.join(sets, "text_id").join(
-            sets.select(F.col("text_id").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
-        judged = stored(pairs.mapInArrow(_compare(weights, least), "text_id long, centre long, alike boolean"), "links")
-        found = judged.where("alike").select("text_id", "centre")
-        links = found if links is None else links.unionAll(found)
-        if many.isEmpty():
-            return links
-        # Members already in the class of their centre are settled.
-        classes = connect(links)
-        named = classes.select(F.col("text_id").alias("centre"), F.col("class_id").alias("centre_class"))
-        members = stored(
-            many.join(classes, "text_id", "left").join(named, "centre", "left")
-            .where(F.coalesce("class_id", "text_id") != F.coalesce("centre_class", "centre"))
-            .select("band", "text_id"), "open-bands")
-        members = stored(_with_own_weight(members, sets, weights, least), "open-texts")
-        small *= 4
+
+    few, many = members.where(F.col("n") <= SMALL_GROUP), members.where(F.col("n") > SMALL_GROUP)
+    # One centre is the text with the most company in all its bands: among noisy copies, the
+    # cleanest.  The other differs from band to band, so that a text meets several of its group.
+    company = members.groupBy("text_id").agg(F.sum("n").alias("company"))
+    draw = F.xxhash64("text_id", "band")
+    centres = many.join(company, "text_id").groupBy("band").agg(
+        F.array(F.max_by("text_id", F.struct("company", draw)), F.min_by("text_id", draw)).alias("centres"))
+    pairs = (few.alias("a").join(few.alias("b"), (F.col("a.band") == F.col("b.band"))
+                                 & (F.col("a.text_id") > F.col("b.text_id")))
+             .select("a.text_id", F.col("b.text_id").alias("centre"))
+             .unionAll(many.join(centres, "band").select("text_id", F.explode("centres").alias("centre"))
+                       .where("text_id <> centre")).distinct())
+    pairs = pairs.join(sets, "text_id").join(
+        sets.select(F.col("text_id").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
+    judged = stored(pairs.mapInArrow(_compare(weights, least), "text_id long, centre long, alike boolean"), "links")
+    links = judged.where("alike").select("text_id", "centre")
+    if many.isEmpty():
+        return links
+    known = many.join(connect(links), "text_id", "left").select(
+        "band", "text_id", F.coalesce("class_id", "text_id").alias("class_id"))
+    met = _blocks(stored(known, "open-bands")).join(sets, "text_id")
+    further = met.groupBy("band", "low", "high").applyInArrow(_join_classes(weights, least), "text_id long, centre long")
+    return links.unionAll(stored(further, "further-links"))
 
 
 def connect(links: DataFrame) -> DataFrame:

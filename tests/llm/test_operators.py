@@ -88,6 +88,25 @@ def test_near_duplicates_share_a_class(docs):
     assert kept[6] == kept[0] == kept[None] == 1 and not kept[7] and not kept[8]
 
 
+def test_copies_alike_only_to_their_original_join_it(spark):
+    # Made up for the test: 200 copies with 8 words changed each, in places of their own.
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(500)]
+    texts = [original]
+    for k in range(200):
+        changed = {50 * i + rng.randint(10, 40): f"x{k}-{i}" for i in range(1, 9)}
+        texts.append([changed.get(i, w) for i, w in enumerate(original)])
+
+    def alike(a, b):
+        a, b = ({tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (a, b))
+        return len(a & b) / len(a | b)
+
+    assert min(alike(original, t) for t in texts) > 0.83
+    assert sum(alike(a, b) >= 0.8 for a in texts[1:] for b in texts[1:] if a is not b) < 200
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
 def test_mix_meets_its_targets(spark, docs):
     sized = docs.withColumn("size", docs.n + 1)
     schedules = spark.createDataFrame(
