@@ -34,6 +34,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset(["article", "main"])
+WHOLE = MAIN | {"html", "body"}
 # Elements, and words in class, id or role, that never hold main text.
 ASIDE = frozenset("nav header footer aside form menu button select dialog figcaption".split())
 ASIDE_NAMES = frozenset(
@@ -41,6 +42,8 @@ ASIDE_NAMES = frozenset(
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promoted related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget "
     "complementary contentinfo search".split())
+# Words that make a name tell a state of what it stands on: has-sidebar, no-ads, comments-open.
+STATES = frozenset("has no not with without is open opened closed enabled disabled".split())
 # Opening one of these ends an open paragraph.
 _ENDS_P = frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article main blockquote pre hr form nav header "
                     "footer aside".split())
@@ -52,8 +55,13 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], bool, bool, int]]:
     A block is the text between two tags that are not inline, with character references decoded and
     white space turned into single spaces.  Its places are its element inside what holds it, the
     ``article`` or ``main`` around it if any, and its element alone.
+
+    Names never set aside the page, marked main text or what holds it.  Only the first
+    ``article`` counts for that, since comments and teasers after it can be articles too.
     """
     found, parts, stack = [], [], []
+    # Elements set aside by name are numbered from 1, those by their tag have -1.
+    named, holders, marked = 0, set(), False
     tags = position = 0
 
     def close() -> None:
@@ -64,7 +72,7 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], bool, bool, int]]:
             names = ["", *(name for name, _ in stack if name not in INLINE)]
             main = next((name for name in names if name in MAIN), names[-2] if len(names) > 1 else "")
             places = (f"{main}>{names[-1]}", *([main] if main in MAIN else []), names[-1])
-            found.append((text, places, main in MAIN, any(aside for _, aside in stack), tags))
+            found.append((text, places, main in MAIN, {aside for _, aside in stack if aside}, tags))
             tags = 0
 
     for m in _MARKUP.finditer(page):
@@ -77,7 +85,7 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], bool, bool, int]]:
             continue
         if name in INLINE and not _NAMES.search(m[4]) and not m[2]:
             if name != "wbr":
-                stack.append((name, False))
+                stack.append((name, 0))
             continue
         if name in INLINE and m[2]:
             if stack and stack[-1][0] == name:
@@ -102,11 +110,23 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], bool, bool, int]]:
                     break
                 if stack[i][0] not in INLINE:
                     break
-        words = {w.lower() for g in _NAMES.findall(m[4]) for w in re.split(r"[^A-Za-z]+", "".join(g))}
-        stack.append((name, name in ASIDE or bool(words & ASIDE_NAMES)))
+        if name == "main" or name == "article" and not marked:
+            holders.update(aside for _, aside in stack)
+            marked = True
+        aside = -1 if name in ASIDE else 0
+        if not aside and name not in WHOLE and _sets_aside(m[4]):
+            aside = named = named + 1
+        stack.append((name, aside))
     parts.append(page[position:])
     close()
-    return found
+    holders.discard(-1)
+    return [(text, places, main, bool(aside - holders), tags) for text, places, main, aside, tags in found]
+
+
+def _sets_aside(attributes: str) -> bool:
+    """Whether a class, id or role has a listed word and is not the name of a state."""
+    names = (name for g in _NAMES.findall(attributes) for name in "".join(g).lower().split())
+    return any(words & ASIDE_NAMES and not words & STATES for words in (set(re.split(r"[^a-z]+", n)) for n in names))
 
 
 def learn(pages: list[str]) -> dict[str, float]:

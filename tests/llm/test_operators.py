@@ -166,6 +166,16 @@ def test_main_text_of_a_page():
     assert html_extraction.main_text(None, scores) == html_extraction.main_text("", {}) == ""
 
 
+def test_names_do_not_set_aside_what_holds_the_main_text():
+    # Made up for the test.
+    page = ("<html class='no-ads'><body class='sidebar'><div class='widget'><article class='post comments-open'><p>One two"
+            "<div class=ad>Buy</div><p>three.</article></div><div id=comments><article><p>I disagree</article></div>")
+    scores = html_extraction.learn([page])
+    assert html_extraction.main_text(page, scores) == "One two three."
+    plain = "<body><div class='page has-sidebar'><p>One two three.</div><div class='sidebar'>Links</div>"
+    assert html_extraction.main_text(plain, scores) == "One two three."
+
+
 def test_urls_follow_the_longest_rule_then_reputation(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("x.org", "/a", "block")], "host string, path string, verdict string")
     seen = [("bad.com", True)] * 60 + [("good.com", False)] * 60 + [(None, True)]
