@@ -36,7 +36,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 MAIN = frozenset(["article", "main"])
 WHOLE = MAIN | {"html", "body"}
 # Elements, and words in class, id or role, that never hold main text.
-ASIDE = frozenset("nav header footer aside form menu button select dialog figcaption".split())
+ASIDE = frozenset("nav header footer aside form menu button select dialog".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "

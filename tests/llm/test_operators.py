@@ -176,6 +176,14 @@ def test_names_do_not_set_aside_what_holds_the_main_text():
     assert html_extraction.main_text(plain, scores) == "One two three."
 
 
+def test_captions_stay_in_the_main_text():
+    # Made up for the test.
+    page = ("<article><p>We make chairs by hand.<figure><img src=a><figcaption>A chair of oak.</figcaption></figure>"
+            "<p>Each takes us two days.</article>")
+    assert html_extraction.main_text(page, html_extraction.learn([page])) == (
+        "We make chairs by hand. A chair of oak. Each takes us two days.")
+
+
 def test_urls_follow_the_longest_rule_then_reputation(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("x.org", "/a", "block")], "host string, path string, verdict string")
     seen = [("bad.com", True)] * 60 + [("good.com", False)] * 60 + [(None, True)]
