@@ -13,6 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Common suffixes of two parts, below which domains are registered.
+TWO_PART_SUFFIXES = (
+    "co.uk org.uk ac.uk gov.uk me.uk com.au net.au org.au edu.au gov.au co.nz org.nz co.jp ne.jp or.jp ac.jp go.jp co.kr "
+    "or.kr co.in org.in co.za org.za co.il org.il co.id com.br org.br gov.br com.ar com.mx com.co com.pe org.pe gob.pe "
+    "edu.pe com.ve com.ec com.uy com.tr com.cn org.cn gov.cn com.hk com.tw com.sg com.my com.ph com.vn com.ua com.pl").split()
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,9 +48,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     all), name, and the posterior's two parameters ``bad`` and ``good``.
     """
     labels = F.split("host", r"\.")
+    parts = F.when(F.substring_index("host", ".", -2).isin(TWO_PART_SUFFIXES), 3).otherwise(2)
     pages = (outcomes.where("host is not null and bad is not null")
              .groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-             .withColumn("domain", F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), "."))
+             .withColumn("domain", F.array_join(F.slice(labels, -F.least(F.size(labels), parts), 3), "."))
              .withColumn("suffix", F.element_at(labels, -1)).withColumn("all", F.lit("")))
     # One page of each kind stands for what is known without any.
     top = pages.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))

@@ -195,6 +195,13 @@ def test_urls_follow_the_longest_rule_then_reputation(spark):
         ("x.org/a", "block"), ("org/", "allow"), ("org/", "allow"), (None, "block"), (None, "allow")]
 
 
+def test_domains_below_two_part_suffixes_have_their_own_rates(spark):
+    # Made up for the test.
+    seen = spark.createDataFrame([("a.bad.co.uk", True), ("b.good.co.uk", False), ("c.x.com", False)], "host string, bad boolean")
+    found = {r.name for r in url_filters.host_reputation(seen).where("level = 'domain'").collect()}
+    assert found == {"bad.co.uk", "good.co.uk", "x.com"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
