@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebanista.llm import (
-    decontamination, html_extraction, mixing, near_dedup, quality_classifier, quality_rules, substring_dedup,
-    suffix_dedup, token_counts, url_filters)
+    alignment, decontamination, html_extraction, mixing, near_dedup, packing, quality_classifier, quality_rules,
+    substring_dedup, suffix_dedup, token_counts, url_filters)
 from ebanista.llm.quality_rules import WORD
 
 
@@ -148,3 +148,21 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicates of each document, named by its smallest doc_id."""
     return near_dedup.near_duplicates(table(spark, root, "documents")).select("doc_id", "class_id")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer in the folder TOKENIZER_DIR fit together, per document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(
+        docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of 4,096-token training sequences that each have the corpus's mix of sources."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(table(spark, root, "documents"), tokenizer, end=2).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
