@@ -26,16 +26,20 @@ from ebanista.llm.scratch import python_steps, stored
 from ebanista.llm.vocabularies import SPLIT, byte_level_ranks, piece_bytes
 
 # Windows that one Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 # Text whose documents get their counts together.
 PART_BYTES = 8 << 20
 # A pair of ids is one number: the first id times this, plus the second.
 PAIR = 1 << 32
+SECOND = 1 << 31
 _aligners: dict[int, "Aligner"] = {}
 
 
 class Aligner(dict):
-    """Number of each window (two byte strings of 32-bit ids) in lists of what is known of windows."""
+    """Number of each window in lists of what is known of windows.
+
+    A window is its ids under the first tokenizer, then those under the second plus ``SECOND``, as 32-bit integers.
+    """
 
     def __init__(self, first: str, second: bytes):
         import tiktoken
@@ -49,13 +53,15 @@ class Aligner(dict):
         for token, i in ranks.items():
             tokens[i] = token
         self.tokens = tokens, piece_bytes(self.second)
-        self.sizes = [np.array([len(t) for t in side]) for side in self.tokens]
+        self.lengths = [np.array([len(token) for token in side]) for side in self.tokens]
+        self.names = np.array([str(i) for i in range(max(map(len, self.tokens)))], dtype=object)
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in self.tokens]
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.texts, self.groups, self.pairs = [], [], []
+        # The pairs of window w are those from ends[w] to ends[w + 1].
+        self.texts, self.groups, self.pairs, self.ends = [], *(np.zeros(n, np.int64) for n in (0, 0, 1))
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of the text after one space; none for null, empty, and where a tokenizer does not give the bytes back."""
@@ -67,23 +73,35 @@ class Aligner(dict):
             return [], []
         return ids
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(side, np.uint32) for side in window)
-        ends = [np.cumsum(self.sizes[k][ids]) for k, ids in enumerate((a, b))]
+    def learn(self, windows: list[bytes]) -> None:
+        """Align new windows, all at once: their bytes are counted on from one to the next."""
+        ids = np.frombuffer(b"".join(windows), np.uint32)
+        window = np.repeat(np.arange(len(windows)), np.fromiter(map(len, windows), np.int64, len(windows)) // 4)
+        window = window[ids < SECOND]
+        ids = [ids[ids < SECOND].astype(np.int64), ids[ids >= SECOND].astype(np.int64) - SECOND]
+        ends = [np.cumsum(self.lengths[k][ids[k]]) for k in (0, 1)]
+        begins = [end - self.lengths[k][ids[k]] for k, end in enumerate(ends)]
+        cuts = np.intersect1d(ends[0], ends[1], assume_unique=True)
+        group = [np.searchsorted(cuts, end) for end in ends]
+        closed = window[np.searchsorted(ends[0], cuts)]
+
+        # The ids of a group are written one side after the other, each with what follows it.
+        closing = np.where(np.append(closed[1:] != closed[:-1], True), "\n", ";").astype(object)
+        places = (np.arange(len(ids[0])) + np.searchsorted(group[1], group[0]),
+                  np.arange(len(ids[1])) + np.searchsorted(group[0], group[1], side="right"))
+        written = np.full(2 * (len(ids[0]) + len(ids[1])), ",", dtype=object)
+        for k, last in ((0, "|"), (1, closing)):
+            written[2 * places[k]] = self.names[ids[k]]
+            written[2 * places[k][np.searchsorted(ends[k], cuts)] + 1] = last
+        self.texts += "".join(written.tolist()).split("\n")[:-1]
+        self.groups = np.concatenate([self.groups, np.bincount(closed, minlength=len(windows))])
+
         # Tokens overlap when each begins before the other ends.
-        begins = [end - self.sizes[k][ids] for k, (end, ids) in enumerate(zip(ends, (a, b)))]
-        low = np.searchsorted(ends[1], begins[0], side="right")
-        high = np.searchsorted(begins[1], ends[0], side="left") - 1
-        at, owner = fp.ranges(low, high)
-        cuts = np.intersect1d(ends[0], ends[1])
-        i, j = (np.append(0, np.searchsorted(end, cuts) + 1) for end in ends)
-        x, y = a.tolist(), b.tolist()
-        self.texts.append(";".join(
-            ",".join(map(str, x[i[k]:i[k + 1]])) + "|" + ",".join(map(str, y[j[k]:j[k + 1]])) for k in range(len(cuts))))
-        self.groups.append(len(cuts))
-        self.pairs.append(a[owner].astype(np.int64) * PAIR + b[at])
-        self[window] = number = len(self.texts) - 1
-        return number
+        at, owner = fp.ranges(np.searchsorted(ends[1], begins[0], side="right"), np.searchsorted(begins[1], ends[0]) - 1)
+        offsets = np.searchsorted(window[owner], np.arange(1, len(windows) + 1))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + offsets])
+        self.pairs = np.concatenate([self.pairs, ids[0][owner] * PAIR + ids[1][at]])
+        self.update(zip(windows, range(len(self), len(self.texts))))
 
     def align(self, texts: list[str | None]) -> pa.RecordBatch:
         """Columns n_a, n_b, n_groups, n_links, groups, pairs and times of some texts."""
@@ -96,27 +114,28 @@ class Aligner(dict):
             ids = np.concatenate([np.array(ids[k], dtype=np.uint32) for ids in encoded])
             sides.append(ids)
             # Byte positions run on over all texts, which are equally long under both tokenizers.
-            starts.append(np.cumsum(self.sizes[k][ids]) - self.sizes[k][ids])
+            starts.append(np.cumsum(self.lengths[k][ids]) - self.lengths[k][ids])
             spaced.append(self.spaced[k][ids])
             spaced[k][(np.cumsum(counts[k]) - counts[k])[counts[k] > 0]] = True
         anchors = np.intersect1d(starts[0][spaced[0]], starts[1][spaced[1]], assume_unique=True)
         cuts = [(4 * np.append(np.searchsorted(s, anchors), len(s))).tolist() for s in starts]
-        a, b = (ids.tobytes() for ids in sides)
-        windows = np.array([self[a[i:k], b[j:m]] for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])], np.int64)
+        a, b = sides[0].tobytes(), (sides[1] + np.uint32(SECOND)).tobytes()
+        windows = [a[i:k] + b[j:m] for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        if new := list(set(windows) - self.keys()):
+            self.learn(new)
+        windows = np.fromiter(map(self.__getitem__, windows), np.int64, len(windows))
         first = np.searchsorted(anchors, np.append(starts[0], np.iinfo(np.int64).max)[np.append(0, np.cumsum(counts[0]))])
         doc = np.repeat(np.arange(len(texts)), np.diff(first))
-
-        found = [self.pairs[w] for w in windows.tolist()]
-        links = np.concatenate(found) if found else np.zeros(0, np.int64)
-        owner = np.repeat(doc, [len(pairs) for pairs in found])
+        at, owner = fp.ranges(self.ends[windows], self.ends[windows + 1] - 1)
+        links, owner = self.pairs[at], doc[owner]
         kinds, kind = np.unique(links, return_inverse=True)
         distinct, times = np.unique(owner * max(len(kinds), 1) + kind, return_counts=True)
         owner_of = distinct // max(len(kinds), 1)
-        offsets = pa.array(np.searchsorted(owner_of, np.arange(len(texts) + 1)), pa.int32())
         names = windows.tolist()
+        offsets = pa.array(np.searchsorted(owner_of, np.arange(len(texts) + 1)), pa.int32())
         return pa.RecordBatch.from_arrays([
             pa.array(counts[0]), pa.array(counts[1]),
-            pa.array(np.bincount(doc, np.array(self.groups, np.int64)[windows], len(texts)).astype(np.int64)),
+            pa.array(np.bincount(doc, self.groups[windows], len(texts)).astype(np.int64)),
             pa.array(np.bincount(owner, minlength=len(texts)).astype(np.int64)),
             pa.array([";".join(map(self.texts.__getitem__, names[i:k])) for i, k in zip(first, first[1:])], pa.string()),
             pa.ListArray.from_arrays(offsets, pa.array(kinds[distinct % max(len(kinds), 1)], pa.int64())),
@@ -125,7 +144,8 @@ class Aligner(dict):
 
 
 COLUMNS = [("n_a", T.LongType()), ("n_b", T.LongType()), ("n_groups", T.LongType()), ("n_links", T.LongType()),
-           ("groups", T.StringType()), ("pairs", T.ArrayType(T.LongType())), ("times", T.ArrayType(T.LongType())), ("part", T.LongType())]
+           ("groups", T.StringType()), ("pairs", T.ArrayType(T.LongType())), ("times", T.ArrayType(T.LongType())),
+           ("part", T.LongType())]
 
 
 def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:

@@ -6,8 +6,9 @@ between the words of two blocks at once.  One wrong letter changes the distance
 most, and the length by one at most, so only blocks of the same or the next length
 meet, and only pairs at a distance of at most two are compared letter by letter.
 
-The work grows with the square of the vocabulary, not of the texts; new words become rare as
-a corpus grows, and asking for several occurrences leaves out most chance strings.
+Blocks of one length are divided further: letters form a few groups, and the words of a
+block have equally many letters of each group.  One wrong letter takes a word to a neighbouring
+block at most, so most blocks of the same length need not meet either.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebanista.llm.scratch import python_steps, stored
@@ -26,6 +27,10 @@ RUN = "[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Most words in a block, about.
 BLOCK = 2048
+# Groups of letters: those whose code points leave the same remainder.
+GROUPS = 4
+# How two blocks compare: one with itself, with others of its length, and with longer words.
+SELF, LEVEL, LONGER = 0, 1, 2
 
 
 def vocabulary(docs: DataFrame, shortest: int, rarest: int) -> DataFrame:
@@ -47,9 +52,9 @@ def one_edit_apart(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     x, y = _letters(a), _letters(b)
     kinds, columns = np.unique(np.concatenate([x.ravel(), y.ravel()]), return_inverse=True)
-    counts = np.zeros((len(x) + len(y), len(kinds)), dtype=np.float32)
-    rows = np.repeat(np.arange(len(counts)), np.repeat([x.shape[1], y.shape[1]], [len(x), len(y)]))
-    np.add.at(counts, (rows, columns.ravel()), 1)
+    rows = np.repeat(np.arange(len(x) + len(y)), np.repeat([x.shape[1], y.shape[1]], [len(x), len(y)]))
+    counts = np.bincount(rows * len(kinds) + columns.ravel(), minlength=(len(x) + len(y)) * len(kinds))
+    counts = counts.reshape(-1, len(kinds)).astype(np.float32)
     first, second = counts[:len(x)], counts[len(x):]
     distance = (first ** 2).sum(1)[:, None] + (second ** 2).sum(1) - 2 * (first @ second.T)
     i, j = np.nonzero(distance <= 2)
@@ -66,31 +71,47 @@ def one_edit_apart(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for left, right, same in zip(*(batch.column(c).to_pylist() for c in ("words", "other_words", "same"))):
-            a, b = ([w["word"] for w in side] for side in (left, right))
-            i, j = one_edit_apart(a, b)
-            if not same:
-                i, j, left = np.concatenate([i, j + len(a)]), np.concatenate([j + len(a), i]), left + right
-                right = left
-            yield pa.RecordBatch.from_arrays([
-                pa.array([left[k]["word"] for k in i], pa.string()),
-                pa.array([right[k]["word"] for k in j], pa.string()),
-                pa.array([right[k]["n"] for k in j], pa.int64())], names=["word", "near", "near_n"])
+        for own, others in zip(batch.column("words").to_pylist(), batch.column("others").to_pylist()):
+            names = [w["word"] for w in own]
+            for kind in (SELF, LEVEL, LONGER):
+                met = [w for block in others if block["kind"] == kind for w in block["words"]]
+                for begin in range(0, len(met), BLOCK):
+                    part = met[begin:begin + BLOCK]
+                    i, j = (found.tolist() for found in one_edit_apart(names, [w["word"] for w in part]))
+                    pairs = [(own[a]["word"], part[b]["word"], part[b]["n"]) for a, b in zip(i, j)]
+                    if kind != SELF:
+                        pairs += [(part[b]["word"], own[a]["word"], own[a]["n"]) for a, b in zip(i, j)]
+                    word, near, n = zip(*pairs) if pairs else ((), (), ())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(word, pa.string()), pa.array(near, pa.string()), pa.array(n, pa.int64())],
+                        names=["word", "near", "near_n"])
+
+
+def _partners(key: Column) -> Column:
+    """Keys of the blocks to which the block with ``key`` is sent, and how it compares with their words.
+
+    Of two neighbouring blocks one is sent to the other.
+    """
+    def less(kind: int, one: int | None = None, more: int | None = None) -> Column:
+        moved = [key[g] - int(g == one) + int(g == more) for g in range(GROUPS)]
+        return F.struct(F.array(*moved).alias("key"), F.lit(kind).alias("kind"))
+
+    return F.array(less(SELF), *[less(LEVEL, i, j) for i in range(GROUPS) for j in range(i)],
+                   *[less(LONGER, i) for i in range(GROUPS)])
 
 
 def near_words(words: DataFrame, block: int = BLOCK) -> DataFrame:
     """All pairs of ``words`` (word, n) that are one letter apart, in both directions: word, near and near_n."""
     python_steps(words)
-    words = words.withColumn("length", F.length("word"))
-    sizes = words.groupBy("length").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    blocks = stored(words.join(sizes, "length").groupBy("length", F.pmod(F.xxhash64("word"), "blocks").alias("block"))
+    letters = F.transform(F.split("word", ""), lambda c: F.ascii(c) % GROUPS)
+    key = F.transform(F.sequence(F.lit(0), F.lit(GROUPS - 1)), lambda g: F.size(F.filter(letters, lambda c: c == g)))
+    words = words.select("word", "n", key.alias("key"))
+    sizes = words.groupBy("key").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    blocks = stored(words.join(sizes, "key").groupBy("key", F.pmod(F.xxhash64("word"), "blocks").alias("block"))
                     .agg(F.collect_list(F.struct("word", "n")).alias("words")), "word-blocks")
-    others = blocks.select(F.explode(F.array(F.col("length"), F.col("length") - 1)).alias("length"),
-                           F.col("length").alias("other_length"), F.col("block").alias("other"),
-                           F.col("words").alias("other_words"))
-    met = (blocks.join(others, "length").where("other_length > length or other >= block")
-           .withColumn("same", F.expr("other_length = length and other = block")))
-    return met.repartition("length", "block", "other_length", "other").mapInArrow(
+    sent = blocks.select(F.col("block").alias("other"), "words", F.explode(_partners(F.col("key"))).alias("to"))
+    sent = sent.groupBy("to.key", "other").agg(F.collect_list(F.struct("to.kind", "words")).alias("others"))
+    return blocks.join(sent, "key").repartition("key", "block", "other").select("words", "others").mapInArrow(
         _compare, "word string, near string, near_n long")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 import numpy as np
 
 # Words that one Python worker remembers, and the longest of them.
-REMEMBERED, LONGEST = 1_000_000, 100
+REMEMBERED, LONGEST = 300_000, 100
 # How a byte-level vocabulary of this kind splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
