@@ -8,6 +8,7 @@ from ebanista.jobs.common import marts, staged
 from ebanista.plans import measures as M
 from ebanista.plans import periods as P
 from ebanista.plans import quality as Q
+from ebanista.plans import views as V
 from ebanista.plans.marts import Marts
 
 
@@ -129,3 +130,8 @@ AUDITED_MARTS = (
 def quality_audit(spark: SparkSession, root: str) -> DataFrame:
     m: Marts = marts(spark, root)
     return Q.audit(m.st, {name: getattr(m, name) for name in AUDITED_MARTS})
+
+
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """What each user sold, produced and spent per year."""
+    return V.user_activity(marts(spark, root))

@@ -61,17 +61,6 @@ def material_movements_from_purchases(spark: SparkSession, root: str) -> DataFra
     return L.material_movements_from_purchases(staged(spark, root))
 
 
-def open_receivables(spark: SparkSession, root: str) -> DataFrame:
-    """Open accounts for credit sales.
-
-    Raw sources carry no accounts yet, so every credit sale with a positive
-    total gets one; the plan takes ``existing`` accounts to append only new
-    ones when run again.
-    """
-    st = staged(spark, root)
-    return L.open_receivables(st, L.sale_totals(st))
-
-
 def cash_session_totals(spark: SparkSession, root: str) -> DataFrame:
     st = staged(spark, root)
     return L.cash_session_totals(st, L.sale_totals(st))

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebanista.jobs.common import output_dir
+from ebanista.jobs.credit import open_receivables
 from ebanista.sources.raw import RawTables
+from ebanista.streaming import accounts as A
 from ebanista.streaming import balances as B
 
 
@@ -51,3 +53,11 @@ def cash_session_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     checkpoint, sink = _places(spark, root, "cash_sessions")
     B.run_available(B.start_cash_sessions(spark, root, checkpoint, sink))
     return B.cash_sessions_view(spark, sink)
+
+
+def account_balances_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Balance and status of every account, kept current as customer payments arrive."""
+    checkpoint, sink = _places(spark, root, "account_balances")
+    accounts = open_receivables(spark, root)
+    B.run_available(A.start_account_balances(spark, root, accounts, checkpoint, sink))
+    return A.account_balances_view(spark, accounts, sink)

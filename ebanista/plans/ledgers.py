@@ -8,10 +8,11 @@ is made of, so a rerun over the same rows always gives the same balances.
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections import deque
+from bisect import bisect_left
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -253,96 +254,104 @@ def open_receivables(st: Staged, totals: DataFrame, existing: DataFrame | None =
     )
 
 
-ALLOCATION_SCHEMA = T.StructType([
-    T.StructField("pago_id", T.LongType()),
-    T.StructField("cliente_id", T.LongType()),
-    T.StructField("fecha", T.DateType()),
-    T.StructField("monto_cents", T.LongType()),
-    T.StructField("venta_id", T.LongType()),
-    T.StructField("aplicado_cents", T.LongType()),
-])
+def _allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Payments with the account that each goes to, from rows sorted by customer and rank.
 
-
-def _allocate_partition(batches):
-    """Fold one partition of events sorted by customer, then interleave rank.
-
-    Per customer, account j arrives before payment j, and a payment can close
-    at most one account, so the account a payment needs has always been read.
-    Only the customer's still-open accounts are held in memory.
+    An account takes the customer's next payments until their running total reaches
+    its balance, so a search in the running totals finds the payment that closes it.  A payment
+    closes one account at most, so the accounts that a payment can reach have ranks up to its
+    own and have been read before it.  Accounts still open at the end of a batch are carried on.
     """
-    customer = None
-    open_accounts: deque = deque()
-    for pdf in batches:
-        out_rows = []
-        cols = [pdf[c].to_numpy() for c in
-                ("cliente_id", "kind", "venta_id", "pago_id", "fecha", "cents")]
-        for cid, kind, venta, pago, fecha, cents in zip(*cols):
-            if cid != customer:
-                customer = cid
-                open_accounts.clear()
-            if kind == 0:
-                open_accounts.append([int(venta), int(cents)])
-                continue
-            cents = int(cents)
-            if not open_accounts:
-                out_rows.append((int(pago), int(cid), fecha, cents, None, 0))
-                continue
-            account = open_accounts[0]
-            applied = min(cents, account[1])
-            account[1] -= applied
-            out_rows.append((int(pago), int(cid), fecha, cents, account[0], applied))
-            if account[1] == 0:
-                open_accounts.popleft()
-        if out_rows:
-            frame = pd.DataFrame(out_rows, columns=[f.name for f in ALLOCATION_SCHEMA.fields])
-            frame["venta_id"] = frame["venta_id"].astype("Int64")
-            frame["fecha"] = frame["fecha"].map(_as_date)
-            yield frame
-
-
-def _as_date(value):
-    if isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
-        return value
-    return pd.Timestamp(value).date()
+    carried = np.zeros((3, 0), dtype=np.int64)
+    for batch in batches:
+        customer, key, cents = (batch.column(c).to_numpy() for c in ("cliente_id", "clave", "centavos"))
+        paying = batch.column("es_pago").to_numpy(zero_copy_only=False)
+        owner, account, balance = np.concatenate([carried, np.stack([customer, key, cents])[:, ~paying]], axis=1)
+        payer, paid = customer[paying], cents[paying]
+        running = np.append(0, np.cumsum(paid))
+        totals = running.tolist()
+        position, spans, left = 0, [], balance.copy()
+        for i, first, end, due in zip(range(len(owner)), np.searchsorted(payer, owner).tolist(),
+                                      np.searchsorted(payer, owner, side="right").tolist(), balance.tolist()):
+            first = max(first, position)
+            if first < end:
+                position = min(bisect_left(totals, totals[first] + due, first + 1, end + 1), end)
+                spans.append((first, position, i))
+                left[i] = max(0, due - totals[position] + totals[first])
+        keep = (left > 0) & (owner == customer[-1]) if len(customer) else left > 0
+        carried = np.stack([owner, account, left])[:, keep]
+
+        begin, end, which = np.array(spans, dtype=np.int64).reshape(-1, 3).T
+        taken = np.repeat(which, end - begin)
+        at = np.repeat(begin - np.cumsum(end - begin) + (end - begin), end - begin) + np.arange(len(taken))
+        before = np.zeros(len(paid), dtype=np.int64)
+        before[at] = balance[taken] - running[at] + running[np.repeat(begin, end - begin)]
+        goes_to, none = np.zeros(len(paid), dtype=np.int64), np.ones(len(paid), dtype=bool)
+        goes_to[at], none[at] = account[taken], False
+        payments = batch.filter(pa.array(paying))
+        yield pa.RecordBatch.from_arrays([
+            payments.column("clave"), payments.column("cliente_id"), payments.column("fecha"), payments.column("centavos"),
+            pa.array(goes_to, mask=none), pa.array(np.minimum(paid, before)),
+            pa.array(np.maximum(before - paid, 0), mask=none)],
+            names=["pago_id", "cliente_id", "fecha", "monto", "venta_id", "aplicado", "saldo"])
 
 
 def allocate_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each payment whole to its customer's oldest open account; drop the excess.
 
-    Payments (``pago_id, cliente_id, fecha, monto``) are applied per customer
+    Payments (``pago_id, cliente_id, fecha, monto``, amounts above 0) are applied per customer
     in (fecha, pago_id) order.  The account is the one with a balance left
     that has the earliest ``fecha_emision``, then the smallest ``venta_id``;
-    its balance falls by the payment, floored at 0.  A payment finding no
-    open account gets a null ``venta_id`` and 0 applied.
+    its balance falls by the payment, floored at 0, and ``saldo`` is what remains of it.  A
+    payment finding no open account gets a null ``venta_id`` and ``saldo``, and 0 applied.
 
-    The fold is sequential within a customer and parallel across customers:
-    events are hash-partitioned by customer and sorted, and each partition
-    is streamed through a small state machine in Arrow batches.
+    The order within a customer is sequential: rows are hash-partitioned by customer, sorted,
+    and streamed, so only the accounts still open are held in memory.
     """
     ship_package(payments.sparkSession)
-    acc_rank = Window.partitionBy("cliente_id").orderBy("fecha_emision", "venta_id")
-    pay_rank = Window.partitionBy("cliente_id").orderBy("fecha", "pago_id")
-    acc = accounts.select(
-        "cliente_id", F.row_number().over(acc_rank).alias("rk"), F.lit(0).alias("kind"),
-        "venta_id", F.lit(None).cast("long").alias("pago_id"),
-        F.col("fecha_emision").alias("fecha"),
-        (F.col("saldo_pendiente") * 100).cast("long").alias("cents"),
-    )
-    pay = payments.select(
-        "cliente_id", F.row_number().over(pay_rank).alias("rk"), F.lit(1).alias("kind"),
-        F.lit(None).cast("long").alias("venta_id"), "pago_id", "fecha",
-        (F.col("monto") * 100).cast("long").alias("cents"),
-    )
-    events = acc.unionByName(pay).repartition("cliente_id").sortWithinPartitions(
-        "cliente_id", "rk", "kind"
-    )
-    folded = events.mapInPandas(_allocate_partition, ALLOCATION_SCHEMA)
-    return folded.select(
-        "pago_id", "cliente_id", "fecha",
-        (F.col("monto_cents").cast(D18_2) / 100).cast(D18_2).alias("monto"),
-        "venta_id",
-        (F.col("aplicado_cents").cast(D18_2) / 100).cast(D18_2).alias("aplicado"),
-    )
+
+    def ranked(rows: DataFrame, key: str, day: str, amount: str, paying: bool) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("cliente_id").orderBy(day, key))
+        return rows.where("cliente_id is not null").select(
+            "cliente_id", rank.alias("orden"), F.lit(paying).alias("es_pago"), F.col(key).alias("clave"),
+            F.col(day).alias("fecha"), (F.col(amount) * 100).cast("long").alias("centavos"))
+
+    rows = ranked(accounts.where(F.col("saldo_pendiente") > 0), "venta_id", "fecha_emision", "saldo_pendiente", False).unionByName(
+        ranked(payments, "pago_id", "fecha", "monto", True))
+    given = rows.repartition("cliente_id").sortWithinPartitions("cliente_id", "orden", "es_pago").mapInArrow(
+        _allocate, "pago_id long, cliente_id long, fecha date, monto long, venta_id long, aplicado long, saldo long")
+    amounts = {c: (F.col(c).cast(D18_2) / 100).cast(D18_2) for c in ("monto", "aplicado", "saldo")}
+    return given.withColumns(amounts)
+
+
+def payment_report(allocated: DataFrame) -> DataFrame:
+    """One row with what no account received: payments without an open account, and excess over the balance."""
+    open_account = F.col("venta_id").isNotNull()
+    lost = F.col("monto") - F.col("aplicado")
+    return allocated.agg(
+        F.count_if(~open_account).alias("pagos_sin_cuenta"),
+        money(F.coalesce(F.sum(F.when(~open_account, F.col("monto"))), F.lit(0))).alias("monto_sin_cuenta"),
+        F.count_if(open_account & (lost > 0)).alias("pagos_con_exceso"),
+        money(F.coalesce(F.sum(F.when(open_account, lost)), F.lit(0))).alias("exceso_perdido"))
+
+
+def credit_review(customers: DataFrame, accounts: DataFrame, balances: DataFrame, as_of: str) -> DataFrame:
+    """Debt, overdue part, days late and excess over the credit limit of each customer who owes.
+
+    ``customers`` are current rows (raw names), ``balances`` those of ``receivable_balances``.
+    """
+    day = F.lit(as_of).cast("date")
+    late = F.col("fecha_vencimiento") < day
+    owed = balances.where("saldo_pendiente > 0").select("venta_id", F.col("saldo_pendiente").alias("saldo"))
+    debts = accounts.select("venta_id", "cliente_id", "fecha_vencimiento").join(owed, "venta_id").groupBy("cliente_id").agg(
+        F.count("*").alias("cuentas"), F.sum("saldo").alias("deuda"), F.sum(F.when(late, F.col("saldo"))).alias("vencido"),
+        F.min(F.when(late, F.col("fecha_vencimiento"))).alias("primera"))
+    limits = customers.select(F.col("id").alias("cliente_id"), "limite_credito")
+    return limits.join(debts, "cliente_id").select(
+        "cliente_id", "cuentas", money("deuda").alias("deuda"), money(F.coalesce("vencido", F.lit(0))).alias("vencido"),
+        F.coalesce(F.datediff(day, "primera"), F.lit(0)).cast("int").alias("dias_mora"),
+        money("limite_credito").alias("limite_credito"),
+        money(F.greatest(F.col("deuda") - F.col("limite_credito"), F.lit(0))).alias("exceso"))
 
 
 def receivable_balances(accounts: DataFrame, allocated: DataFrame) -> DataFrame:

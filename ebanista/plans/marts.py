@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ebanista.functions.columns import (
     CUSTOMER_TYPE_NAMES, SALE_TYPE_NAMES, UNIT_NAMES, code_name, date_key, money,
 )
+from ebanista.functions.text import repair_text
 from ebanista.plans.staging import Staged
 
 D18_2 = T.DecimalType(18, 2)
@@ -133,28 +134,9 @@ def dim_categoria_gasto(st: Staged) -> DataFrame:
 
 
 def dim_usuario(st: Staged) -> DataFrame:
-    """Users seen in sales, production orders, purchases and expenses.
-
-    The sources carry user ids but no user catalogue, so the dimension lists
-    every id that occurs, with the role of the activity where it occurs most.
-    """
-    roles = [
-        st.venta.select("usuario_id", F.lit("vendedor").alias("rol")),
-        st.orden_produccion.select("usuario_id", F.lit("produccion").alias("rol")),
-        st.compra_material.select("usuario_id", F.lit("contador").alias("rol")),
-        st.gasto.select("usuario_id", F.lit("contador").alias("rol")),
-    ]
-    seen = reduce(DataFrame.unionByName, roles).where(F.col("usuario_id").isNotNull())
-    counts = seen.groupBy("usuario_id", "rol").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("usuario_id").agg(
-        F.max(F.struct(F.col("n"), F.col("rol"))).alias("top")
-    )
-    return best.select(
-        "usuario_id",
-        F.concat(F.lit("Usuario "), F.col("usuario_id").cast("string")).alias("nombre"),
-        F.lit(None).cast("string").alias("email"),
-        F.col("top.rol").alias("rol"),
-        F.lit(True).alias("activo"),
+    """Users with their role, inactive ones too; the name and email lose stray spaces and broken characters."""
+    return st.usuario.select(
+        "usuario_id", repair_text(F.trim("nombre")).alias("nombre"), F.trim("email").alias("email"), "rol", "activo",
     )
 
 

@@ -188,6 +188,17 @@ class Staged:
     def categoria_gasto(self) -> DataFrame:
         return self.current("categoria_gasto").withColumnRenamed("id", "categoria_id")
 
+    @cached_property
+    def usuario(self) -> DataFrame:
+        return self.current("usuario").withColumnRenamed("id", "usuario_id")
+
+    @cached_property
+    def pago_cliente(self) -> DataFrame:
+        return self.current("pago_cliente").select(
+            F.col("id").alias("pago_id"), "cliente_id", "fecha", "monto", "metodo_pago", "referencia", "usuario_id",
+            "created_at",
+        )
+
     def tables(self) -> dict[str, DataFrame]:
         """All twelve staged tables by raw table name."""
         return {name: getattr(self, name) for name in KEY_NAMES}

@@ -6,6 +6,8 @@ Each returns an unsorted DataFrame; the jobs apply the presentation order
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,7 @@ from pyspark.sql import types as T
 from ebanista.functions.columns import (
     CUSTOMER_TYPE_NAMES, SALE_TYPE_NAMES, code_name, money,
 )
+from ebanista.plans.marts import Marts
 from ebanista.plans.staging import Staged
 
 D18_2 = T.DecimalType(18, 2)
@@ -174,3 +177,27 @@ def kardex(st: Staged, k: int = 20) -> DataFrame:
         "movimiento_id", "fecha", "material", "tipo_movimiento", "cantidad",
         "unidad_medida_id", "precio_unitario", "total_valor", "referencia_tabla", "referencia_id",
     )
+
+
+def user_activity(m: Marts) -> DataFrame:
+    """Sales, margin, units produced and expenses of each user per year.
+
+    Rows of no user, or of one who is not in the catalogue, come together under a null user.
+    """
+    def part(fact: DataFrame, **measures: Column) -> DataFrame:
+        year = F.floor(F.col("tiempo_key") / 10000).cast("int").alias("anio")
+        return fact.groupBy("usuario_id", year).agg(*[c.alias(name) for name, c in measures.items()])
+
+    parts = [part(m.fact_ventas, ventas=F.countDistinct("venta_id_oltp"), total_ventas=F.sum("subtotal"),
+                  margen_bruto=F.sum("margen_bruto")),
+             part(m.fact_produccion, unidades_producidas=F.sum("cantidad_producida")),
+             part(m.fact_gastos, total_gastos=F.sum("monto"))]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    users = m.st.usuario.select("usuario_id", "nombre", "rol", F.lit(True).alias("known"))
+    rows = rows.join(users, "usuario_id", "left").withColumn("usuario_id", F.when(F.col("known"), F.col("usuario_id")))
+    measures = [c for p in parts for c in p.columns if c not in ("usuario_id", "anio")]
+    totals = rows.groupBy("usuario_id", "anio", "nombre", "rol").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
+    whole = ("ventas", "unidades_producidas")
+    return totals.select("usuario_id", "anio", "nombre", "rol", *[
+        (F.col(c).cast("long") if c in whole else money(c)).alias(c) for c in measures])

@@ -89,6 +89,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("mes", INT), ("monto", dec(12, 2)), ("detalle", STR), ("comprobante", STR),
         ("usuario_id", LONG), ("created_at", TS),
     ),
+    "usuario": _schema(
+        ("id", LONG), ("nombre", STR), ("email", STR), ("rol", STR), ("activo", BOOL), ("created_at", TS),
+    ),
+    "pago_cliente": _schema(
+        ("id", LONG), ("cliente_id", LONG), ("fecha", DATE), ("monto", dec(12, 2)), ("metodo_pago", STR),
+        ("referencia", STR), ("usuario_id", LONG), ("created_at", TS),
+    ),
 }
 
 # Master tables hold a bounded catalogue (products, materials, suppliers,
@@ -98,6 +105,7 @@ GROWING_TABLES = (
     "cliente", "venta", "detalle_venta", "orden_produccion", "produccion",
     "compra_material", "movimiento_material", "gasto",
 )
+# The tables that the warehouse is built from.
 SOURCE_TABLES = GROWING_TABLES + MASTER_TABLES
 
 # Tables that land as a change feed: every change of a row arrives as another

@@ -103,6 +103,28 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_rows(df: DataFrame, table_dir: str) -> None:
+    """Add ``df`` to the table in ``table_dir``, wholly or not at all.
+
+    The rows land in a folder of their own and count once ``_PARTS`` lists it, so what a
+    job wrote before it died is never read.  One job at a time may append.
+    """
+    spark, base = df.sparkSession, table_dir.rstrip("/")
+    part = f"p-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{base}/{part}")
+    if spark.read.parquet(f"{base}/{part}").isEmpty():
+        return
+    listed = read_text(spark, f"{base}/_PARTS")
+    write_text(spark, f"{base}/_PARTS", f"{listed},{part}" if listed else part)
+
+
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The rows of a table written by ``append_rows``; None before the first."""
+    base = table_dir.rstrip("/")
+    listed = read_text(spark, f"{base}/_PARTS")
+    return spark.read.parquet(*[f"{base}/{part}" for part in listed.split(",")]) if listed else None
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it is."""
     _, fs, hpath = _fs(spark, path)
@@ -111,5 +133,5 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "warehouse_root", "write_table", "write_tables", "read_table", "current_version", "is_folder", "read_text",
-    "write_text",
+    "write_text", "append_rows", "read_appended",
 ]

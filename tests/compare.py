@@ -8,13 +8,13 @@ from decimal import Decimal
 
 import duckdb
 
-from ebanista.sources.schemas import SOURCE_TABLES
+from ebanista.sources.schemas import RAW_SCHEMAS
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
+    for name in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

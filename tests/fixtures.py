@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from ebanista.sources.schemas import RAW_SCHEMAS, SOURCE_TABLES
+from ebanista.sources.schemas import RAW_SCHEMAS
 
 D = Decimal
 TS = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -17,7 +17,7 @@ def day(s: str) -> dt.date:
 
 def write_raw(spark, folder: str, tables: dict[str, list[dict]]) -> str:
     """Write ``tables`` (rows as dicts, missing columns null) as a raw folder."""
-    for name in SOURCE_TABLES:
+    for name in RAW_SCHEMAS:
         schema = RAW_SCHEMAS[name]
         rows = [tuple(r.get(f.name) for f in schema.fields) for r in tables.get(name, [])]
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ebanista.operators.merge import insert_missing
@@ -24,16 +25,17 @@ def brute_allocation(payments, accounts):
         pago_id, cid, fecha, monto = p
         open_ = [a for a in by_customer.get(cid, []) if a[1] > 0]
         if not open_:
-            out[pago_id] = (None, D("0.00"))
+            out[pago_id] = (None, D("0.00"), None)
             continue
         acc = open_[0]
         applied = min(monto, acc[1])
         acc[1] -= applied
-        out[pago_id] = (acc[0], applied)
+        out[pago_id] = (acc[0], applied, acc[1])
     return out
 
 
-def test_payment_allocation_matches_sequential_rule(spark):
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_payment_allocation_matches_sequential_rule(spark, batch_rows):
     rnd = random.Random(7)
     base = dt.date(2025, 1, 1)
     accounts, payments = [], []
@@ -49,7 +51,11 @@ def test_payment_allocation_matches_sequential_rule(spark):
         [(v, c, f, m, m) for v, c, f, m in accounts],
         "venta_id long, cliente_id long, fecha_emision date, monto_total decimal(18,2), saldo_pendiente decimal(18,2)")
     pay_df = spark.createDataFrame(payments, "pago_id long, cliente_id long, fecha date, monto decimal(18,2)")
-    got = {r.pago_id: (r.venta_id, r.aplicado) for r in allocate_payments(pay_df, acc_df).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        got = {r.pago_id: (r.venta_id, r.aplicado, r.saldo) for r in allocate_payments(pay_df, acc_df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == brute_allocation(payments, accounts)
 
 

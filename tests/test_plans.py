@@ -20,7 +20,7 @@ WRITES = {
     "material_stock", "cash_close", "customer_current_state", "production_order_current_state",
     "production_order_update", "sales_year_reload", "purchase_key_resolution",
     "sales_document_split", "material_stock_stream", "sale_totals_stream", "product_stock_stream",
-    "cash_session_totals_stream",
+    "cash_session_totals_stream", "open_receivables", "receivable_payments", "credit_review", "account_balances_stream",
 }
 
 

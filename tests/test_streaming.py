@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebanista.jobs.common import staged
 from ebanista.plans import ledgers as L
 from ebanista.sources.schemas import RAW_SCHEMAS
+from ebanista.streaming import accounts as A
 from ebanista.streaming import balances as B
 
 
@@ -88,3 +89,20 @@ def test_cash_session_stream(spark, small, tmp_path):
     st = staged(spark, small)
     want = rows(L.cash_session_totals(st, L.sale_totals(st)))
     assert rows(B.cash_sessions_view(spark, sink)) == want
+
+
+@pytest.mark.parametrize("parts, last_first", [(1, False), (4, False), (4, True)])
+def test_account_balances_stream_with_late_payments(spark, small, tmp_path, parts, last_first):
+    src = str(tmp_path / "src")
+    folder = split_copy(spark, small, src, "pago_cliente", parts, "id")
+    st = staged(spark, small)
+    accounts = L.open_receivables(st, L.sale_totals(st)).cache()
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    if last_first:
+        os.rename(f"{folder}/part-0", str(tmp_path / "held"))
+    B.run_available(A.start_account_balances(spark, src, accounts, ck, sink, max_files_per_trigger=1))
+    if last_first:
+        os.rename(str(tmp_path / "held"), f"{folder}/part-0")
+    B.run_available(A.start_account_balances(spark, src, accounts, ck, sink, max_files_per_trigger=1))
+    want = L.receivable_balances(accounts, L.allocate_payments(st.pago_cliente.where("monto > 0"), accounts))
+    assert rows(A.account_balances_view(spark, accounts, sink)) == rows(want)
