@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ebanista.jobs.common import marts, output_dir
 from ebanista.plans import reports as R
+from ebanista.plans import scorecards as C
 from ebanista.plans import semantic as S
 from ebanista.sources.sinks import write_tables
 
@@ -71,3 +72,13 @@ SUMMARY_MEASURES = [
 def measure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every measure family of the model by year and month of each fact's date."""
     return S.summarize(marts(spark, root), SUMMARY_MEASURES, ["dim_tiempo.anio", "dim_tiempo.mes"])
+
+
+def wholesale_product_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Wholesale growth, real margin and stock position per product and year."""
+    return C.wholesale_products(marts(spark, root))
+
+
+def credit_sales_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Credit sales per customer type and month against earlier periods."""
+    return C.credit_sales(marts(spark, root))

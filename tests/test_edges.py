@@ -197,6 +197,17 @@ def test_summary_filters_reach_only_their_own_measures(spark, data_dir):
     assert both.gastos_fijos == summarize(m, ["gastos_fijos"], filters=only).first().gastos_fijos
 
 
+def test_summary_groups_are_checked_against_all_measures(spark, data_dir):
+    from ebanista.jobs.common import marts
+    from ebanista.plans.semantic import summarize
+
+    m = marts(spark, f"{data_dir}/sf0.001")
+    fixed = summarize(m, ["gastos_fijos"]).first().gastos_fijos
+    rows = summarize(m, ["total_ventas", "gastos_fijos"], ["dim_producto.nombre"],
+                     {"dim_categoria_gasto.tipo_gasto": ["variable"]}).collect()
+    assert len(rows) > 1 and {r.gastos_fijos for r in rows} == {fixed}
+
+
 def test_summary_groups_by_keys_of_one_fact_only(spark, data_dir):
     from ebanista.jobs.common import marts
     from ebanista.plans.semantic import summarize
