@@ -84,9 +84,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
                 .withColumn("key", F.shiftrightunsigned("mark", _PLACE_BITS))
                 .withColumn("at", F.col("mark").bitwiseAND(F.lit(_PLACE)).cast("int")))
 
-    # A short item is one run; its other runs are not passages.
-    wanted = marks(items.select("item_id", "text"), short)
-    wanted = wanted.withColumn("n", F.size("words")).where((F.col("n") >= window) | (F.col("at") == 0))
+    # A short item is one run; only items of that length have such keys.
+    items = items.select("item_id", "text", lengths.alias("n"))
+    wanted = marks(items.where(F.col("n") >= window), [])
+    for n in short:
+        wanted = wanted.unionAll(marks(items.where(F.col("n") == n), [n]))
     wanted = stored(wanted.select(
         "key", "item_id", F.least("n", F.lit(window)).alias("n"),
         _around("words", "at", window).alias("item_words")).distinct(), "benchmark-fingerprints")
@@ -97,9 +99,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     found = stored(found.join(keys, "key", "left_semi").groupBy("doc_id", "version")
                    .agg(F.collect_set(F.struct("key", "at")).alias("marks")), "shared-fingerprints")
 
-    near = (docs.select(F.col("doc_id").alias("__id"), "text", version.alias("__version")).distinct()
+    # Few documents share a fingerprint, so repeated rows are removed among those only.
+    near = (docs.select(F.col("doc_id").alias("__id"), "text", version.alias("__version"))
             .join(found, F.col("__id").eqNullSafe(F.col("doc_id")) & (F.col("__version") == F.col("version")))
-            .withColumn("words", words_of("text")).select("doc_id", "version", "words", F.inline("marks"))
+            .dropDuplicates(["doc_id", "version"]).withColumn("words", words_of("text")).select("doc_id", "version", "words", F.inline("marks"))
             .select("doc_id", "version", "key", "at", _around("words", "at", window).alias("doc_words")))
     reach = window - GRAM
     alike = F.array_join(F.zip_with("doc_words", "item_words", lambda a, b: F.when(a == b, "1").otherwise("0")), "")

@@ -80,6 +80,29 @@ def test_leaks_are_exact(spark, docs, rows):
     assert sorted(found[1].hits) == list(range(5, 40)) and list(found[5]["items"]) == [2]
 
 
+def test_items_of_every_length_are_found(spark):
+    # Made up for the test.
+    rng = random.Random(11)
+    texts = [" ".join(rng.choice("abcdef") for _ in range(rng.randint(0, 60))) for _ in range(60)] + [None, "A b\nC"]
+    items = ["", None, "a", "B c", "a b c", "f e d c b", " ".join("abcdefabc"), " ".join("abcdefabcd")] + [
+        " ".join(texts[k].split()[3:20]).upper() for k in (1, 5, 9)]
+    expected = {}
+    for d, text in enumerate(texts):
+        w, hits, found = (text or "").lower().split(), set(), set()
+        for k, item in enumerate(items):
+            v = (item or "").lower().split()
+            n = min(10, len(v))
+            for i in range(len(w) - n + 1) if n else ():
+                if any(w[i:i + n] == v[j:j + n] for j in range(len(v) - n + 1)):
+                    hits.update(range(i, i + n))
+                    found.add(k)
+        if hits:
+            expected[d] = hits, found
+    rows = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)) + [(1, texts[1])], "doc_id long, text string"),
+                                      spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert len(rows) == len(expected) and {r.doc_id: (set(r.hits), set(r["items"])) for r in rows} == expected
+
+
 def test_near_duplicates_share_a_class(docs):
     classes = {(r.doc_id): r.class_id for r in near_dedup.near_duplicates(docs).collect()}
     assert classes[6] == classes[7] == classes[8] == 6
