@@ -99,8 +99,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     found = stored(found.join(keys, "key", "left_semi").groupBy("doc_id", "version")
                    .agg(F.collect_set(F.struct("key", "at")).alias("marks")), "shared-fingerprints")
 
-    # Few documents share a fingerprint, so repeated rows are removed among those only.
+    # Few documents share a fingerprint.  Their ids alone are a small table, which picks their texts
+    # before any are shuffled, and repeated rows are removed among those only.
+    shared = stored(found.select(F.col("doc_id").alias("__shared"), F.col("version").alias("__as")), "shared-documents")
     near = (docs.select(F.col("doc_id").alias("__id"), "text", version.alias("__version"))
+            .join(shared, F.col("__id").eqNullSafe(F.col("__shared")) & (F.col("__version") == F.col("__as")), "left_semi")
             .join(found, F.col("__id").eqNullSafe(F.col("doc_id")) & (F.col("__version") == F.col("version")))
             .dropDuplicates(["doc_id", "version"]).withColumn("words", words_of("text")).select("doc_id", "version", "words", F.inline("marks"))
             .select("doc_id", "version", "key", "at", _around("words", "at", window).alias("doc_words")))
