@@ -35,9 +35,10 @@ SELF, LEVEL, LONGER = 0, 1, 2
 
 def vocabulary(docs: DataFrame, shortest: int, rarest: int) -> DataFrame:
     """Words of ``docs`` (text) with their occurrences: word and n."""
-    runs = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(RUN), F.lit(0))
+    # A match takes a whole run of letters, so shorter runs are passed over.
+    runs = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(f"{RUN[:-1]}{{{shortest},}}"), F.lit(0))
     words = docs.where("text is not null").select(F.explode(runs).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    return words.where((F.length("word") >= shortest) & (F.col("n") >= rarest))
+    return words.where(F.col("n") >= rarest)
 
 
 def _letters(words: list[str]) -> np.ndarray:
