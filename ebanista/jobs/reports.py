@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebanista.jobs.common import marts, output_dir
+from ebanista.plans import history as H
 from ebanista.plans import reports as R
 from ebanista.plans import scorecards as C
 from ebanista.plans import semantic as S
@@ -36,6 +37,11 @@ def expense_report(spark: SparkSession, root: str, year: int = REPORT_YEAR,
     return R.expense_report(marts(spark, root), year, month)
 
 
+def report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The executive, inventory and expense pages of all months, from which any month can be chosen."""
+    return H.report_history(marts(spark, root))
+
+
 def year_comparison(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
     return R.year_comparison(marts(spark, root), year)
 

@@ -13,13 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebanista.config import ship_package
 from ebanista.functions.columns import CASH_SALE, CREDIT_SALE, money
-from ebanista.plans.marts import CONSUMPTION_TAG, PURCHASE_TAG
+from ebanista.plans.marts import PURCHASE_TAG
 from ebanista.plans.staging import Staged
 
 D18_2 = T.DecimalType(18, 2)
@@ -53,23 +53,22 @@ def sale_stock_deltas(changes: DataFrame) -> DataFrame:
     puts the old quantity back, and an update does both, so moving a line to
     another product restocks the old one.
     """
-    images = changes.select(
-        F.explode(
-            F.array(
-                F.when(F.col("op").isin("D", "U"), F.struct(
-                    F.col("old_producto_id").alias("producto_id"),
-                    F.col("old_cantidad").cast("long").alias("delta"))),
-                F.when(F.col("op").isin("I", "U"), F.struct(
-                    F.col("new_producto_id").alias("producto_id"),
-                    (-F.col("new_cantidad")).cast("long").alias("delta"))),
-            )
-        ).alias("d")
-    ).where(F.col("d").isNotNull())
-    return images.groupBy(F.col("d.producto_id").alias("producto_id")).agg(
-        F.sum("d.delta").cast("long").alias("delta")
+    return stock_images(changes).groupBy("producto_id").agg(
+        F.sum(F.when(F.col("vuelve"), F.col("unidades")).otherwise(-F.col("unidades"))).cast("long").alias("delta")
     )
 
 
+def stock_images(changes: DataFrame) -> DataFrame:
+    """The units that each change gives back to a product (``vuelve``) or takes from one."""
+    def image(ops: list[str], prefix: str, back: bool) -> Column:
+        return F.when(F.col("op").isin(ops), F.struct(
+            F.col(f"{prefix}_producto_id").alias("producto_id"), F.lit(back).alias("vuelve"),
+            F.col(f"{prefix}_cantidad").cast("long").alias("unidades")))
+
+    images = F.array_compact(F.array(image(["D", "U"], "old", True), image(["I", "U"], "new", False)))
+    return changes.select(F.inline(images))
+
+
 def line_inserts(st: Staged) -> DataFrame:
     """The sale-line table read as a feed of inserts (each counted line once)."""
     lines = sold_lines(st)
@@ -161,27 +160,6 @@ def material_movements_from_purchases(st: Staged) -> DataFrame:
     )
 
 
-def material_movements_from_consumption(consumption: DataFrame) -> DataFrame:
-    """The outbound ledger movement of each consumption row.
-
-    ``consumption`` has ``consumo_id, material_id, cantidad_consumida,
-    costo_unitario, created_at``; the movement is dated on the day the
-    consumption row was created.
-    """
-    return consumption.select(
-        (F.col("consumo_id") * 2 + 1).alias("movimiento_id"),
-        F.to_date("created_at").alias("fecha"),
-        "material_id",
-        F.lit(SALIDA).alias("tipo_movimiento"),
-        F.col("cantidad_consumida").cast(T.DecimalType(10, 2)).alias("cantidad"),
-        F.col("costo_unitario").cast(T.DecimalType(10, 2)).alias("precio_unitario"),
-        F.round(F.col("cantidad_consumida") * F.col("costo_unitario"), 2)
-        .cast(T.DecimalType(12, 2)).alias("total_valor"),
-        F.lit(CONSUMPTION_TAG).alias("referencia_tabla"),
-        F.col("consumo_id").alias("referencia_id"),
-    )
-
-
 def material_flows(movements: DataFrame) -> DataFrame:
     """Inbound and outbound quantity per material; adjustments do not count."""
     t = F.col("tipo_movimiento")

@@ -199,6 +199,15 @@ class Staged:
             "created_at",
         )
 
+    @cached_property
+    def devolucion_venta(self) -> DataFrame:
+        return self.current("devolucion_venta").withColumnRenamed("id", "devolucion_id")
+
+    @cached_property
+    def receta_producto(self) -> DataFrame:
+        """The material list: what one unit of a product needs of each material."""
+        return self.current("receta_producto").withColumnRenamed("id", "receta_id")
+
     def tables(self) -> dict[str, DataFrame]:
         """All twelve staged tables by raw table name."""
         return {name: getattr(self, name) for name in KEY_NAMES}

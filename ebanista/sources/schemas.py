@@ -96,6 +96,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("id", LONG), ("cliente_id", LONG), ("fecha", DATE), ("monto", dec(12, 2)), ("metodo_pago", STR),
         ("referencia", STR), ("usuario_id", LONG), ("created_at", TS),
     ),
+    "devolucion_venta": _schema(
+        ("id", LONG), ("venta_id", LONG), ("detalle_venta_id", LONG), ("fecha", DATE), ("cantidad", INT),
+        ("motivo", STR), ("monto_reembolsado", dec(12, 2)), ("usuario_id", LONG), ("created_at", TS),
+    ),
+    "receta_producto": _schema(
+        ("id", LONG), ("producto_id", LONG), ("material_id", LONG), ("cantidad", dec(10, 4)),
+        ("costo_unitario", dec(10, 2)),
+    ),
 }
 
 # Master tables hold a bounded catalogue (products, materials, suppliers,

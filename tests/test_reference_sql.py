@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duck_connection
-from ebanista.jobs import analytics, credit, loads, operations, reports, streams, warehouse
+from ebanista.jobs import analytics, credit, loads, operations, reports, stock, streams, warehouse
 from ebanista.plans.sql import available, reference_sql
 
-JOB_MODULES = (analytics, credit, operations, warehouse, loads, reports, streams)
+JOB_MODULES = (analytics, credit, operations, warehouse, loads, reports, stock, streams)
 
 
 def job(name: str):
