@@ -14,7 +14,9 @@ from ebanista.plans import ledgers as L
 from ebanista.plans import loads as LD
 from ebanista.plans.staging import Staged
 from ebanista.sources.raw import RawTables
-from ebanista.sources.sinks import current_version, write_table, write_tables
+from ebanista.sources.schemas import RAW_SCHEMAS
+from ebanista.sources.sinks import read_parts, replace_parts, write_tables
+from ebanista.streaming.balances import read_stream, run_available
 
 # Moment at which completed production orders are stamped.
 ORDER_UPDATE_AS_OF = "2026-06-01 00:00:00Z"
@@ -22,26 +24,38 @@ ORDER_UPDATE_AS_OF = "2026-06-01 00:00:00Z"
 RELOAD_YEAR = 2025
 
 
-def _merge_feed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Merge a change feed into its current table.
+# Parts of a current table.  A sync rewrites those that its rows fall into.  The part comes from the hash
+# that Spark shuffles by, so that merged rows need no second shuffle before they are written.
+CURRENT_PARTS = 64
 
-    The current table written by an earlier run is the target.  The whole feed
-    is merged each time, so a row counts whenever it arrives; ``updated_at`` only
-    decides which version of a key wins.  Running twice changes nothing.
+
+def merge_feed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Merge the files that a change feed has gained into its current table, and return that table.
+
+    A row counts whenever it arrives: ``updated_at`` only decides which version of a key wins.
+    Files are read once; merging a file again, as after a crash, changes nothing.
     """
-    folder = output_dir(spark, root, "current", table)
-    path = current_version(spark, folder)
-    target = spark.read.parquet(path) if path else None
-    merged = append_dedup(target, RawTables(spark, root)[table], "id", "updated_at")
-    return spark.read.parquet(write_table(merged, folder))
+    folder = output_dir(spark, root, "current", f"{table}_partes")
+    part = F.pmod(F.hash("id"), F.lit(CURRENT_PARTS))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        touched = [r.parte for r in batch.select(part.alias("parte")).distinct().collect()]
+        stored = read_parts(batch.sparkSession, folder, "parte", touched)
+        merged = append_dedup(stored, batch, "id", "updated_at")
+        replace_parts(merged.withColumn("parte", part), folder, "parte", touched)
+
+    run_available(read_stream(spark, root, table).writeStream.foreachBatch(merge).option(
+        "checkpointLocation", f"{folder}/_checkpoint"))
+    current = read_parts(spark, folder, "parte")
+    return spark.createDataFrame([], RAW_SCHEMAS[table]) if current is None else current
 
 
 def customer_current_state(spark: SparkSession, root: str) -> DataFrame:
-    return _merge_feed(spark, root, "cliente")
+    return merge_feed(spark, root, "cliente")
 
 
 def production_order_current_state(spark: SparkSession, root: str) -> DataFrame:
-    return _merge_feed(spark, root, "orden_produccion")
+    return merge_feed(spark, root, "orden_produccion")
 
 
 def customer_insert_missing(spark: SparkSession, root: str) -> DataFrame:
@@ -54,12 +68,22 @@ def production_order_update(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(out, spark, root, "operational", "orden_produccion_completada")
 
 
-def sales_year_reload(spark: SparkSession, root: str) -> DataFrame:
+def sales_year_reload(spark: SparkSession, root: str, year: int = RELOAD_YEAR) -> DataFrame:
+    """Reload one year of the stored sales; the files of all other years stay as they are."""
     st = staged(spark, root)
-    headers, lines = LD.sales_year_reload(st, RELOAD_YEAR)
-    h = write_and_read(headers, spark, root, "reload", "venta")
-    ln = write_and_read(lines, spark, root, "reload", "detalle_venta")
-    return LD.sales_by_year_summary(h, ln)
+    folders = [output_dir(spark, root, "reload", f"{table}_anual") for table in ("venta", "detalle_venta")]
+    for rows, folder in zip(LD.sales_with_year(st), folders):
+        if read_parts(spark, folder, "anio") is None:
+            replace_parts(rows, folder, "anio")
+    headers, lines = (rows.where(F.col("anio") == year) for rows in LD.sales_with_year(st))
+    # Lines stored before their header was known have no year; those that get one now leave that part.
+    unplaced = read_parts(spark, folders[1], "anio", [None])
+    if unplaced is not None:
+        rest = unplaced.join(lines.select("id"), "id", "left_anti")
+        lines = lines.unionByName(rest.withColumn("anio", F.lit(None).cast("int")))
+    replace_parts(headers, folders[0], "anio", [year])
+    replace_parts(lines, folders[1], "anio", [year, None])
+    return LD.sales_by_year_summary(*[read_parts(spark, folder, "anio") for folder in folders])
 
 
 def purchase_key_resolution(spark: SparkSession, root: str) -> DataFrame:

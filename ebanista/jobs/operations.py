@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebanista.jobs.common import staged, write_and_read
+from ebanista.plans import activity as A
 from ebanista.plans import ledgers as L
 from ebanista.plans import views as V
 
@@ -72,6 +73,14 @@ def cash_close(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(closed, spark, root, "operational", "caja")
 
 
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who bought in the 30, 90 and 365 days up to each date, and what they spent on average."""
+    st = staged(spark, root)
+    daily = write_and_read(A.daily_customers(st, L.sale_totals(st)), spark, root, "operational", "clientes_por_dia")
+    blocks = write_and_read(A.day_blocks(daily), spark, root, "operational", "clientes_por_bloque")
+    return A.active_customers(blocks, A.periods_up_to_each_day(daily, [30, 90, 365]))
+
+
 def oversell_detection(spark: SparkSession, root: str) -> DataFrame:
     return L.oversell_detection(staged(spark, root))
 

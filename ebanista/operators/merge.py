@@ -53,21 +53,6 @@ def update_where(target: DataFrame, changes: DataFrame, key: str,
     return j.select(*out)
 
 
-def replace_period(parents: DataFrame, children: DataFrame, batch_parents: DataFrame,
-                   batch_children: DataFrame, parent_key: str, child_fk: str,
-                   in_period: Column) -> tuple[DataFrame, DataFrame]:
-    """Idempotent reload of one period.
-
-    Removes target parents matching ``in_period`` and every child pointing to
-    them, then inserts the batch.  Reloading twice equals reloading once.
-    """
-    dropped = parents.where(in_period).select(F.col(parent_key).alias(child_fk))
-    kept_parents = parents.where(~F.coalesce(in_period, F.lit(False)))
-    kept_children = children.join(dropped, child_fk, "left_anti")
-    return (kept_parents.unionByName(batch_parents),
-            kept_children.unionByName(batch_children))
-
-
 def insert_missing(target: DataFrame, batch: DataFrame, keys: list[str],
                    order: list[str], checkpoint: bool = True) -> DataFrame:
     """Insert batch rows unless a row already holds one of their unique keys.

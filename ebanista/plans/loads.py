@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebanista.functions.text import repair_text
 from ebanista.operators.lookup import resolve_keys
-from ebanista.operators.merge import insert_missing, replace_period, update_where
+from ebanista.operators.merge import insert_missing, update_where
 from ebanista.plans import quality as Q
 from ebanista.plans.staging import (
     Staged, batch_total_cost, batch_unit_cost, expense_month, expense_year, line_subtotal,
@@ -45,14 +45,11 @@ def production_order_update(st: Staged, as_of: str) -> DataFrame:
                           "fecha_fin_real", "updated_at")
 
 
-def sales_year_reload(st: Staged, anio: int) -> tuple[DataFrame, DataFrame]:
-    """Reload one year of sales from a batch built from the same tables."""
-    headers = st.current("venta")
-    lines = st.current("detalle_venta")
-    in_year = F.year("fecha") == anio
-    batch_headers = headers.where(in_year)
-    batch_lines = lines.join(batch_headers.select(F.col("id").alias("venta_id")), "venta_id", "left_semi")
-    return replace_period(headers, lines, batch_headers, batch_lines, "id", "venta_id", in_year)
+def sales_with_year(st: Staged) -> tuple[DataFrame, DataFrame]:
+    """Sale headers and lines with the year of the sale; lines of unknown sales have none."""
+    headers = st.current("venta").withColumn("anio", F.year("fecha"))
+    years = headers.select(F.col("id").alias("venta_id"), "anio")
+    return headers, st.current("detalle_venta").join(years, "venta_id", "left")
 
 
 def sales_by_year_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ pointer, so a job that dies halfway leaves the previous version in place.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -125,6 +126,43 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(*[f"{base}/{part}" for part in listed.split(",")]) if listed else None
 
 
+def _part_folders(spark: SparkSession, base: str) -> dict[str, str]:
+    """The version folder that holds each part of a table written by ``replace_parts``."""
+    return json.loads(read_text(spark, f"{base}/_FOLDERS") or "{}")
+
+
+def replace_parts(df: DataFrame, table_dir: str, column: str, values: list | None = None) -> None:
+    """Replace the parts of a table that hold ``values`` of ``column``; other parts keep their files.
+
+    ``df`` holds the new rows of these parts, and may leave some of them empty.  Without ``values``, the
+    parts that ``df`` has rows for are replaced.  The new files count once ``_FOLDERS`` names them, all
+    at the same time, so ``df`` may be planned from the table itself.  One job at a time may write.
+    """
+    spark, base = df.sparkSession, table_dir.rstrip("/")
+    version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(f"{base}/{version}")
+    _, fs, path = _fs(spark, f"{base}/{version}")
+    written = {f.getPath().getName() for f in fs.listStatus(path) if f.isDirectory()}
+    replaced = written if values is None else {part_name(column, v) for v in values}
+    if not written <= replaced:
+        raise ValueError(f"rows of other parts than those to replace: {sorted(written - replaced)}")
+    kept = {part: folder for part, folder in _part_folders(spark, base).items() if part not in replaced}
+    write_text(spark, f"{base}/_FOLDERS", json.dumps(kept | dict.fromkeys(written, version)))
+
+
+def part_name(column: str, value) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def read_parts(spark: SparkSession, table_dir: str, column: str, values: list | None = None) -> DataFrame | None:
+    """Rows of a table written by ``replace_parts``, without ``column``: all, or those of some parts; None if none."""
+    base = table_dir.rstrip("/")
+    wanted = None if values is None else {part_name(column, v) for v in values}
+    paths = [f"{base}/{folder}/{part}" for part, folder in _part_folders(spark, base).items()
+             if wanted is None or part in wanted]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it is."""
     _, fs, hpath = _fs(spark, path)
@@ -133,5 +171,5 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "warehouse_root", "write_table", "write_tables", "read_table", "current_version", "is_folder", "read_text",
-    "write_text", "append_rows", "read_appended",
+    "write_text", "append_rows", "read_appended", "replace_parts", "read_parts",
 ]

@@ -34,7 +34,8 @@ def read_stream(spark: SparkSession, root: str, table: str,
 
     ``<root>/<table>.parquet`` may be one file or a folder of files.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    # By default a file that is a week older than the newest one read is passed over.
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = f"{root.rstrip('/')}/{table}.parquet"
