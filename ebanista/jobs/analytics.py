@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebanista.jobs.common import marts, staged
+from ebanista.jobs.common import marts, output_dir, staged
 from ebanista.plans import measures as M
 from ebanista.plans import periods as P
 from ebanista.plans import quality as Q
 from ebanista.plans import views as V
 from ebanista.plans.marts import Marts
+from ebanista.sources.sinks import write_tables
 
 
 def monthly_margin_by_customer_type(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +114,14 @@ def accepted_values_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return Q.rule_quarantine(staged(spark, root))
+    """Set aside the rows that break source rules, with the rules' names, and write the accepted rest."""
+    st, outputs = staged(spark, root), {}
+    for table in Q.ruled_tables():
+        accepted, _ = Q.split_by_rules(st, table)
+        outputs[table] = (accepted, output_dir(spark, root, "accepted", table))
+        outputs[f"{table}:apartadas"] = (Q.rejected_rows(st, table), output_dir(spark, root, "quarantine", table))
+    paths = write_tables(outputs)
+    return Q.quarantine_report({t: spark.read.parquet(paths[f"{t}:apartadas"]) for t in Q.ruled_tables()})
 
 
 def source_mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:

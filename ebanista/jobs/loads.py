@@ -60,12 +60,14 @@ def production_order_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_insert_missing(spark: SparkSession, root: str) -> DataFrame:
     out = LD.customer_insert_missing(staged(spark, root))
-    return write_and_read(out, spark, root, "operational", "cliente_insertado")
+    stored = write_and_read(out, spark, root, "operational", "cliente_insertado")
+    return stored.select("id", "documento", "nombre", "updated_at")
 
 
 def production_order_update(spark: SparkSession, root: str) -> DataFrame:
     out = LD.production_order_update(staged(spark, root), ORDER_UPDATE_AS_OF)
-    return write_and_read(out, spark, root, "operational", "orden_produccion_completada")
+    stored = write_and_read(out, spark, root, "operational", "orden_produccion_completada")
+    return stored.select("id", "estado", "cantidad_producida", "fecha_fin_real", "updated_at")
 
 
 def sales_year_reload(spark: SparkSession, root: str, year: int = RELOAD_YEAR) -> DataFrame:
@@ -87,9 +89,10 @@ def sales_year_reload(spark: SparkSession, root: str, year: int = RELOAD_YEAR) -
 
 
 def purchase_key_resolution(spark: SparkSession, root: str) -> DataFrame:
-    out = LD.purchase_key_resolution(staged(spark, root))
-    stored = write_and_read(out, spark, root, "operational", "compra_material_resuelta")
-    return stored
+    """Load the purchases whose supplier and material are known; all purchases, with the lookup that failed."""
+    resolved = LD.purchase_key_resolution(staged(spark, root))
+    write_and_read(resolved.where("motivo is null").drop("motivo"), spark, root, "operational", "compra_material_resuelta")
+    return resolved.select("compra_id", "proveedor_id", "material_id", "motivo")
 
 
 def sales_document_split(spark: SparkSession, root: str) -> DataFrame:

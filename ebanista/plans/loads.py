@@ -23,8 +23,7 @@ def customer_insert_missing(st: Staged) -> DataFrame:
     """Insert every stored customer row into an empty table; any key conflict does nothing."""
     rows = st.raw.cliente.dropDuplicates(["id", "updated_at"])
     empty = st.spark.createDataFrame([], RAW_SCHEMAS["cliente"])
-    merged = insert_missing(empty, rows, ["id", "documento"], ["created_at", "updated_at", "id"])
-    return merged.select("id", "documento", "nombre", "updated_at")
+    return insert_missing(empty, rows, ["id", "documento"], ["created_at", "updated_at", "id"])
 
 
 def production_order_update(st: Staged, as_of: str) -> DataFrame:
@@ -35,14 +34,12 @@ def production_order_update(st: Staged, as_of: str) -> DataFrame:
         F.sum("cantidad_producida").alias("producida"),
         F.max("fecha_produccion").alias("fin"),
     )
-    patched = update_where(
+    return update_where(
         orders.withColumn("cantidad_producida", F.col("cantidad_producida").cast("long")),
         done, "id",
         {"estado": "estado_nuevo", "cantidad_producida": "producida", "fecha_fin_real": "fin"},
         "updated_at", F.lit(as_of).cast("timestamp"),
     )
-    return patched.select("id", "estado", F.col("cantidad_producida").cast("long"),
-                          "fecha_fin_real", "updated_at")
 
 
 def sales_with_year(st: Staged) -> tuple[DataFrame, DataFrame]:
@@ -68,25 +65,23 @@ def sales_by_year_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def purchase_key_resolution(st: Staged) -> DataFrame:
-    """Purchases named by supplier tax id and material name, resolved back to ids."""
+    """Purchases named by supplier tax id and material name, resolved back to ids; ``motivo`` names a failed lookup."""
     purchases = st.current("compra_material")
     suppliers = st.current("proveedor")
     materials = st.current("material")
-    batch = purchases.select("id", "proveedor_id", "material_id").join(
+    batch = purchases.join(
         suppliers.select(F.col("id").alias("proveedor_id"), "ruc"), "proveedor_id", "left"
     ).join(
         materials.select(F.col("id").alias("material_id"), F.col("nombre").alias("material_nombre")),
         "material_id", "left",
-    ).select(F.col("id").alias("compra_id"), "ruc", "material_nombre")
+    ).drop("proveedor_id", "material_id").withColumnRenamed("id", "compra_id")
     resolved = resolve_keys(batch, [
         ("proveedor", suppliers.select(F.col("ruc").alias("__ruc"), "id"), "__ruc", "id", "ruc"),
         ("material", materials.select(F.col("nombre").alias("__nombre"), "id"), "__nombre", "id",
          "material_nombre"),
     ])
-    return resolved.select(
-        "compra_id", F.col("__id_proveedor").alias("proveedor_id"),
-        F.col("__id_material").alias("material_id"), "motivo",
-    )
+    return resolved.drop("ruc", "material_nombre").withColumnsRenamed(
+        {"__id_proveedor": "proveedor_id", "__id_material": "material_id"})
 
 
 def sale_documents(st: Staged) -> DataFrame:

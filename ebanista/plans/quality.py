@@ -8,16 +8,18 @@ returns its failing rows; ``audit`` turns them into one report.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebanista.operators.checks import (
-    check_accepted, check_not_null, check_relationship, check_unique, quarantine,
+    broken_rules, check_accepted, check_not_null, check_relationship, check_unique, quarantine,
 )
 from ebanista.plans.marts import Marts
 from ebanista.plans.staging import Staged
+from ebanista.sources.schemas import VERSIONED_TABLES
 
 # Accepted values of the status and type columns.
 ACCEPTED = {
@@ -83,19 +85,25 @@ def unique_checks(st: Staged) -> DataFrame:
 
 
 def not_null_checks(st: Staged) -> DataFrame:
-    return _union([check_not_null(st.current(t), t, cols) for t, cols in NOT_NULL.items()])
+    return _union([
+        check_not_null(st.current_where(t, reduce(or_, [F.col(c).isNull() for c in cols])), t, cols)
+        for t, cols in NOT_NULL.items()
+    ])
 
 
 def relationship_checks(st: Staged) -> DataFrame:
+    """Child rows without a parent.  Repeats are exact copies, or versions of which only the last counts."""
     return _union([
-        check_relationship(st.current(child), child, "id", fk, st.current(parent), "id")
+        check_relationship(st.current(child), child, "id", fk, st.raw[parent], "id")
+        if child in VERSIONED_TABLES else
+        check_relationship(st.raw[child], child, "id", fk, st.raw[parent], "id").dropDuplicates(["hijo_id"])
         for child, fk, parent in RELATIONS
     ])
 
 
 def accepted_values_checks(st: Staged) -> DataFrame:
     return _union([
-        check_accepted(st.current(t), t, c, values) for (t, c), values in ACCEPTED.items()
+        check_accepted(st.current_where(t, ~F.col(c).isin(values)), t, c, values) for (t, c), values in ACCEPTED.items()
     ])
 
 
@@ -134,14 +142,24 @@ def split_by_rules(st: Staged, table: str) -> tuple[DataFrame, DataFrame]:
     return quarantine(st.current(table), source_rules(table))
 
 
+def rejected_rows(st: Staged, table: str) -> DataFrame:
+    """The rejected current rows of one table, found before repeats are removed."""
+    broken = broken_rules(source_rules(table))
+    return st.current_where(table, F.size(broken) > 0).withColumn("reglas", broken)
+
+
+def ruled_tables() -> list[str]:
+    """Tables that the source has rules for."""
+    return [t for t in TABLE_ORDER if source_rules(t)]
+
+
+def quarantine_report(rejected: dict[str, DataFrame]) -> DataFrame:
+    """Table, id and broken rules of the rejected rows of each table."""
+    return _union([rows.select(F.lit(t).alias("tabla"), F.col("id").cast("long"), "reglas") for t, rows in rejected.items()])
+
+
 def rule_quarantine(st: Staged) -> DataFrame:
-    parts = []
-    for t in TABLE_ORDER:
-        if not source_rules(t):
-            continue
-        _, rejected = split_by_rules(st, t)
-        parts.append(rejected.select(F.lit(t).alias("tabla"), F.col("id").cast("long"), "reglas"))
-    return _union(parts)
+    return quarantine_report({t: rejected_rows(st, t) for t in ruled_tables()})
 
 
 def check_failure_counts(st: Staged) -> DataFrame:

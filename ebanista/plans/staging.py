@@ -102,6 +102,15 @@ class Staged:
     def current(self, name: str) -> DataFrame:
         return current_rows(self.raw, name)
 
+    def current_where(self, name: str, condition: Column) -> DataFrame:
+        """Current rows that meet ``condition``.
+
+        Repeats that are exact copies meet it alike, so only the rows that do are shuffled to remove them.
+        """
+        if name in VERSIONED_TABLES or name in MASTER_TABLES:
+            return self.current(name).where(condition)
+        return distinct_by_key(self.raw[name].where(condition), "id")
+
     @cached_property
     def venta(self) -> DataFrame:
         return self.current("venta").select(
