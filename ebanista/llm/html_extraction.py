@@ -13,6 +13,8 @@ import html
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,8 +26,9 @@ from ebanista.llm.scratch import python_steps
 # content is not text, then single tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|svg|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+    # Quotes hold an attribute's value only right after an equals sign.  A tag without an end runs to the end of the page.
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.S | re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Largest score of a word, cost of a tag, and tags that count between two blocks:
 # one word of main text outweighs the tags before it.
 WORD, TAG, MOST_TAGS = 4.0, 0.5, 6
@@ -49,78 +52,118 @@ _ENDS_P = frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article main
                     "footer aside".split())
 
 
+# Without marked main text, a name is not believed of an element that holds this share of the words.
+WHOLE_SHARE = 0.9
+
+
+class _Open(NamedTuple):
+    """An open element: the innermost element set aside around it (0: none), and what places its text."""
+
+    name: str
+    aside: int = 0
+    main: str = ""
+    outer: str = ""
+    inner: str = ""
+
+
 def blocks(page: str) -> list[tuple[str, tuple[str, ...], bool, bool, int]]:
     """Blocks of a page in order: text, place, whether in marked main text, whether set aside, tags before.
 
     A block is the text between two tags that are not inline, with character references decoded and
     white space turned into single spaces.  Its places are its element inside what holds it, the
-    ``article`` or ``main`` around it if any, and its element alone.
+    ``article`` or ``main`` around it if any, and its element alone.  Text of an inline element that its
+    name sets aside is left out of its block.
 
-    Names never set aside the page, marked main text or what holds it.  Only the first
-    ``article`` counts for that, since comments and teasers after it can be articles too.
+    Names never set aside the page, marked main text or what holds it, nor nearly all text of a page without
+    such marks.  Only the first ``article`` counts for that, since comments and teasers after it can be articles too.
     """
-    found, parts, stack = [], [], []
-    # Elements set aside by name are numbered from 1, those by their tag have -1.
-    named, holders, marked = 0, set(), False
-    tags = position = 0
+    found, parts, stack, open_names = [], [], [_Open("")], Counter()
+    # Elements set aside, in page order: the one around each, and whether its name is ignored.
+    around, ignored, by_tag = [0], [True], [False]
+    marked, tags, position = False, 0, 0
+    # Where the text of an inline element set aside begins in the block, and its depth.
+    muted = depth = 0
 
     def close() -> None:
-        nonlocal tags
+        nonlocal tags, muted, depth
+        at = stack[-1]
+        if depth:
+            del parts[muted:]
+            at, depth = stack[depth - 1], 0
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            names = ["", *(name for name, _ in stack if name not in INLINE)]
-            main = next((name for name in names if name in MAIN), names[-2] if len(names) > 1 else "")
-            places = (f"{main}>{names[-1]}", *([main] if main in MAIN else []), names[-1])
-            found.append((text, places, main in MAIN, {aside for _, aside in stack if aside}, tags))
+            places = (f"{at.main or at.outer}>{at.inner}", *([at.main] if at.main else []), at.inner)
+            found.append((text, places, bool(at.main), at.aside, tags))
             tags = 0
 
+    def end(i: int) -> None:
+        nonlocal depth
+        open_names.subtract(e.name for e in stack[i:])
+        del stack[i:]
+        if depth and len(stack) <= depth:
+            del parts[muted:]
+            depth = 0
+
     for m in _MARKUP.finditer(page):
         parts.append(page[position:m.start()])
         position = m.end()
-        name = (m[3] or "").lower()
+        name, inline = (m[3] or "").lower(), (m[3] or "").lower() in INLINE
         if not name:
             if m[1]:
                 close()
             continue
-        if name in INLINE and not _NAMES.search(m[4]) and not m[2]:
-            if name != "wbr":
-                stack.append((name, 0))
-            continue
-        if name in INLINE and m[2]:
-            if stack and stack[-1][0] == name:
-                stack.pop()
-            continue
-        if name not in INLINE:
+        if not inline:
             close()
             tags += 1
         if name in VOID:
             continue
         if m[2]:
-            # An end tag closes what was left open inside its element.
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
+            # An end tag closes what was left open inside its element; an inline one ends no block.
+            for i in range(len(stack) - 1, 0, -1) if open_names[name] > 0 else ():
+                if stack[i].name == name:
+                    end(i)
+                    break
+                if inline and stack[i].name not in INLINE:
                     break
             continue
-        if name in _ENDS_P:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == "p":
-                    del stack[i:]
+        if name in _ENDS_P and open_names["p"] > 0:
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].name == "p":
+                    end(i)
                     break
-                if stack[i][0] not in INLINE:
+                if stack[i].name not in INLINE:
                     break
+        holder = stack[-1]
+        aside = holder.aside
         if name == "main" or name == "article" and not marked:
-            holders.update(aside for _, aside in stack)
-            marked = True
-        aside = -1 if name in ASIDE else 0
-        if not aside and name not in WHOLE and _sets_aside(m[4]):
-            aside = named = named + 1
-        stack.append((name, aside))
+            while aside and not ignored[aside]:
+                ignored[aside] = not by_tag[aside]
+                aside = around[aside]
+            marked, aside = True, holder.aside
+        if name in ASIDE or name not in WHOLE and _sets_aside(m[4]):
+            around.append(aside)
+            ignored.append(False)
+            by_tag.append(name in ASIDE)
+            aside = len(around) - 1
+            if inline and not depth:
+                muted, depth = len(parts), len(stack)
+        open_names[name] += 1
+        stack.append(holder._replace(name=name, aside=aside) if inline else _Open(
+            name, aside, holder.main or (name if name in MAIN else ""), holder.inner, name))
     parts.append(page[position:])
     close()
-    holders.discard(-1)
-    return [(text, places, main, bool(aside - holders), tags) for text, places, main, aside, tags in found]
+
+    if not marked:
+        words = [0] * len(around)
+        for text, _, _, aside, _ in found:
+            words[aside] += len(text.split())
+        for i in range(len(around) - 1, 0, -1):
+            words[around[i]] += 0 if by_tag[i] else words[i]
+        ignored = [quiet or not tag and n >= WHOLE_SHARE * words[0] for quiet, tag, n in zip(ignored, by_tag, words)]
+    for i in range(1, len(around)):
+        ignored[i] = ignored[i] and ignored[around[i]]
+    return [(text, places, main, not ignored[aside], n) for text, places, main, aside, n in found]
 
 
 def _sets_aside(attributes: str) -> bool:
@@ -129,16 +172,18 @@ def _sets_aside(attributes: str) -> bool:
     return any(words & ASIDE_NAMES and not words & STATES for words in (set(re.split(r"[^a-z]+", n)) for n in names))
 
 
-def learn(pages: list[str]) -> dict[str, float]:
-    """Score of a word at each place, from pages with marked main text.
-
-    Log-odds of words inside against outside the marks, at most ``WORD`` either way.
-    """
+def count_words(pages: Iterable[str]) -> tuple[Counter, Counter]:
+    """Words at each place inside and outside marked main text."""
     inside, outside = Counter(), Counter()
     for page in pages:
         for text, places, main, aside, _ in blocks(page):
             if not aside:
                 (inside if main else outside).update(dict.fromkeys(places, len(text.split())))
+    return inside, outside
+
+
+def learn(inside: Counter, outside: Counter) -> dict[str, float]:
+    """Score of a word at each place: log-odds of words inside against outside the marks, at most ``WORD`` either way."""
     return {place: max(-WORD, min(WORD, math.log((inside[place] + 1) / (outside[place] + 1))))
             for place in inside | outside}
 
@@ -162,15 +207,26 @@ def extract_text(pages: DataFrame, labelled_rows: int = 1000) -> DataFrame:
     """``pages`` (html, ...) with ``text``, the main text; a column of that name is replaced.
 
     Blocks are joined by one space in page order; the text is empty where a
-    page has none, and for null.  Scores are learned from at most
-    ``labelled_rows`` pages with an ``article`` or ``main`` element, chosen by a
-    hash of their html.
+    page has none, and for null.  Scores are learned from the ``labelled_rows`` pages with an
+    ``article`` or ``main`` element that come first by a hash of their html, and from copies of them.
+    Their words are counted where the pages are; only the counts by place are collected.
     """
     python_steps(pages)
-    sample = (pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).select("html")
-              .orderBy(F.xxhash64("html"), "html").limit(labelled_rows))
-    scores = learn([row.html for row in sample.collect()])
-    return pages.withColumn("text", _text_of(scores)("html"))
+    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).select("html", F.xxhash64("html").alias("h"))
+    last = marked.select("h").orderBy("h").limit(labelled_rows).agg(F.max("h")).first()[0]
+    inside, outside = Counter(), Counter()
+    if last is not None:
+        counts = marked.where(F.col("h") <= last).select("html").mapInPandas(_counts, "place string, inside long, outside long")
+        for row in counts.groupBy("place").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect():
+            inside[row.place], outside[row.place] = row.inside, row.outside
+    return pages.withColumn("text", _text_of(learn(inside, outside))("html"))
+
+
+def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        inside, outside = count_words(batch["html"])
+        places = list(inside | outside)
+        yield pd.DataFrame({"place": places, "inside": [inside[p] for p in places], "outside": [outside[p] for p in places]})
 
 
 def _text_of(scores: dict[str, float]):

@@ -63,7 +63,7 @@ def measure(docs: DataFrame) -> DataFrame:
                           lambda h, i: F.xxhash64(h, F.get(word, i + 1), F.get(word, i + 2)))
     return (docs.withColumn("__triples", triples)
             .withColumn("n_repeat_words", repeated_words(F.col("__triples")))
-            .withColumn("grams", F.concat(word, pairs)).drop("__words", "__triples"))
+            .withColumn("__grams", F.concat(word, pairs)).drop("__words", "__triples"))
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
@@ -100,17 +100,18 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = -0.1, buckets:
     base rules decide.  Added columns replace columns of the same names.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    docs = docs.drop(*added, "score", "base_failed", "kept", "grams")
+    docs = docs.drop(*added, "score", "base_failed", "kept")
     trusted = (labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows))
     # The table of ratios has at most `buckets` rows.
-    ratios = F.broadcast(bucket_ratios(docs, trusted, buckets))
+    ratios = F.broadcast(bucket_ratios(docs, trusted, buckets).withColumnsRenamed({"bucket": "__bucket", "ratio": "__ratio"}))
     columns = [c for c in docs.columns if c != "text"]
     rows = measure(docs.withColumn("__row", F.monotonically_increasing_id())).select(
-        "__row", *columns, *added, F.explode_outer("grams").alias("gram"))
-    scored = (rows.withColumn("bucket", F.pmod("gram", F.lit(buckets)).cast("int"))
-              .join(ratios, "bucket", "left").groupBy("__row")
-              .agg(*[F.first(c).alias(c) for c in columns + added], F.avg("ratio").alias("score")))
+        "__row", *columns, *added, F.explode_outer("__grams").alias("__gram"))
+    scored = (rows.withColumn("__bucket", F.pmod("__gram", F.lit(buckets)).cast("int"))
+              .join(ratios, "__bucket", "left").groupBy("__row")
+              .agg(*[F.first(c).alias(c) for c in columns + added], F.avg("__ratio").alias("score")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (scored.drop("__row").withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold)))
+            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold))
+            .select(*columns, *added, "base_failed", "kept", "score"))

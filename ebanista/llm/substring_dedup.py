@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, prefix: int = 21
     result.  Rows repeated under one doc_id are one document to this rule.
     A row without doc_id is kept whole and takes no part.
     """
-    docs = docs.drop("n_words", "n_removed", "spans", "open")
+    docs = docs.drop("n_words", "n_removed")
     schema = T.StructType(docs.schema.fields + [
         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     width, id_at, text_at = len(docs.columns), docs.columns.index("doc_id"), docs.columns.index("text")
@@ -77,4 +77,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, prefix: int = 21
                            pa.array(np.concatenate(n_removed or [[]]).astype(np.int64))],
                 names=schema.names)
 
+    # The search adds columns of its own; the schema gives these back their names.
+    docs = docs.withColumnsRenamed({"spans": "__own_spans", "open": "__own_open"})
     return repeated_windows(docs, word_tokens, window, prefix, keep_first=True).mapInArrow(cut, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -183,7 +184,7 @@ def test_main_text_of_a_page():
     # Made up for the test.
     page = ("<title>t</title><header><h1>Site</h1></header><article><h1>Big &amp; bold</h1><p>One <b>tw</b>o.<p>Three"
             "<div class='ad'>Buy</div><form>Mail</form></article><div id=comments><p>I disagree</p></div><footer>c</footer>")
-    scores = html_extraction.learn([page])
+    scores = html_extraction.learn(*html_extraction.count_words([page]))
     for text in (page, page.replace("article", "div")):
         assert html_extraction.main_text(text, scores) == "Big & bold One two. Three"
     assert html_extraction.main_text(None, scores) == html_extraction.main_text("", {}) == ""
@@ -193,7 +194,7 @@ def test_names_do_not_set_aside_what_holds_the_main_text():
     # Made up for the test.
     page = ("<html class='no-ads'><body class='sidebar'><div class='widget'><article class='post comments-open'><p>One two"
             "<div class=ad>Buy</div><p>three.</article></div><div id=comments><article><p>I disagree</article></div>")
-    scores = html_extraction.learn([page])
+    scores = html_extraction.learn(*html_extraction.count_words([page]))
     assert html_extraction.main_text(page, scores) == "One two three."
     plain = "<body><div class='page has-sidebar'><p>One two three.</div><div class='sidebar'>Links</div>"
     assert html_extraction.main_text(plain, scores) == "One two three."
@@ -203,7 +204,7 @@ def test_captions_stay_in_the_main_text():
     # Made up for the test.
     page = ("<article><p>We make chairs by hand.<figure><img src=a><figcaption>A chair of oak.</figcaption></figure>"
             "<p>Each takes us two days.</article>")
-    assert html_extraction.main_text(page, html_extraction.learn([page])) == (
+    assert html_extraction.main_text(page, html_extraction.learn(*html_extraction.count_words([page]))) == (
         "We make chairs by hand. A chair of oak. Each takes us two days.")
 
 
@@ -232,3 +233,36 @@ def test_empty_tables(spark, docs):
                    near_dedup.near_duplicates(none), quality_rules.judge(none, labels),
                    quality_classifier.classify(none, labels)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div class='social-history'><p>One two three.</p></div>", "One two three."),
+    ("<div><p>Buy <span class='ad'>now <b>cheap</span>one<span class=ad>!</span>.</p><p>Two.</p></div>", "Buy one. Two."),
+    ("<div><p data-x=don't>One</p><p>it's two.</p></div>", "One it's two."),
+    ("<div><p class='open>One two.</p></div>", "One two."),
+    ("<div><p>One two three four.</p><a class=ad><div>Buy</div></a><p>Five.</p></div>", "One two three four. Five."),
+])
+def test_markup_that_is_hard_to_read(page, text):
+    assert html_extraction.main_text(page, {"p": 4.0}) == text
+
+
+@pytest.mark.parametrize("piece", ["<div>a ", "<p <", "<div class=ad>a ", "<i>a</b>", "<p a='", "<div>a</p>", "<!"])
+def test_time_grows_with_the_page(piece):
+    begin = time.process_time()
+    html_extraction.blocks(piece * 50_000)
+    assert time.process_time() - begin < 10
+
+
+def test_pages_keep_their_rows(spark):
+    pages = [(1, "<nav>Menu</nav><article><p>One two.</p></article>"), (2, None), (3, "")]
+    found = html_extraction.extract_text(spark.createDataFrame(pages, "page_id long, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {1: "One two.", 2: "", 3: ""}
+    assert html_extraction.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
+def test_columns_of_documents_survive(spark):
+    docs = spark.createDataFrame([(1, "a b c", 5, 6, 7, 8, 9)],
+                                 "doc_id long, text string, ratio int, gram int, bucket int, spans int, open int")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    for found in (quality_rules.judge(docs, labels), substring_dedup.remove_repeated_passages(docs)):
+        assert [found.first()[c] for c in ("ratio", "gram", "bucket", "spans", "open")] == [5, 6, 7, 8, 9]
