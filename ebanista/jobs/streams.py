@@ -20,7 +20,7 @@ from ebanista.streaming import balances as B
 
 # Version of the streaming query shapes.  A checkpoint only fits the query
 # that wrote it, so a changed query starts a new checkpoint and sink.
-STREAM_VERSION = 2
+STREAM_VERSION = 3
 
 
 def _places(spark: SparkSession, root: str, name: str) -> tuple[str, str]:

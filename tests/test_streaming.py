@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +108,38 @@ def test_account_balances_stream_with_late_payments(spark, small, tmp_path, part
     B.run_available(A.start_account_balances(spark, src, accounts, ck, sink, max_files_per_trigger=1))
     want = L.receivable_balances(accounts, L.allocate_payments(st.pago_cliente.where("monto > 0"), accounts))
     assert rows(A.account_balances_view(spark, accounts, sink)) == rows(want)
+
+
+def write_rows(spark, folder: str, table: str, part: str, rows: list[dict]) -> None:
+    schema = RAW_SCHEMAS[table]
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).coalesce(1).write.parquet(
+        f"{folder}/{table}.parquet/{part}")
+
+
+def test_sale_streams_keep_arrived_rows_in_tables(spark, tmp_path):
+    """Lines wait for their header, and repeats are known again, without rows in the memory of executors."""
+    src, day = str(tmp_path / "src"), date(2026, 3, 1)
+    line = {"id": 1, "venta_id": 7, "producto_id": 4, "cantidad": 2, "precio_unitario": Decimal("1.50")}
+    write_rows(spark, src, "detalle_venta", "a", [line, {**line, "id": 2, "venta_id": 8}])
+    write_rows(spark, src, "venta", "a", [{"id": 8, "fecha": day, "tipo_venta_id": 1}])
+    write_rows(spark, src, "produccion", "a", [{"id": 1, "producto_id": 4, "cantidad_producida": 9}])
+    write_rows(spark, src, "gasto", "a", [{"id": 8, "fecha": day, "monto": Decimal("5.00")}])
+    products = spark.createDataFrame([(4,)], "id long")
+
+    def run():
+        places = {n: (str(tmp_path / f"{n}-ck"), str(tmp_path / n)) for n in ("totals", "stock", "cash")}
+        started = [B.start_sale_totals(spark, src, *places["totals"]),
+                   *B.start_product_stock(spark, src, *places["stock"]),
+                   B.start_cash_sessions(spark, src, *places["cash"])]
+        for query in started:
+            B.run_available(query)
+        return (rows(B.sale_totals_view(spark, places["totals"][1])),
+                rows(B.product_stock_view(spark, products, places["stock"][1])),
+                rows(B.cash_sessions_view(spark, places["cash"][1])))
+
+    three, five = Decimal("3.00"), Decimal("5.00")
+    assert run() == ([(8, three)], [(4, 9, 2, 7)], [(day, three, five)])
+    write_rows(spark, src, "venta", "b", [{"id": i, "fecha": day, "tipo_venta_id": 1} for i in (7, 8, 9)])
+    write_rows(spark, src, "detalle_venta", "b", [line])
+    assert run() == ([(7, three), (8, three), (9, Decimal("0.00"))], [(4, 9, 4, 5)], [(day, 2 * three, five)])
+    assert not [str(p) for p in tmp_path.glob("*-ck/**/state")]
