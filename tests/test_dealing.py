@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ebanista.operators import parts
+from ebanista.plans import quality
 from ebanista.plans.staging import Staged
 from ebanista.sources.raw import RawTables
 from ebanista.sources.schemas import RAW_SCHEMAS
@@ -33,5 +36,16 @@ def test_parts_follow_the_stored_size(spark, sales, monkeypatch):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_keys_of_a_relation_are_dealt_by_size(spark, sales, monkeypatch):
+    monkeypatch.setattr(parts, "PART_BYTES", sales.raw.size("detalle_venta") // 20)
+    monkeypatch.setattr(quality, "RELATIONS", [("detalle_venta", "venta_id", "venta")])
+    kept = sales.raw.with_tables({"venta": sales.raw.venta.where("id > 0")})
+    missing = quality.relationship_checks(Staged(kept))
+    assert sorted((r.hijo_id, r.valor) for r in missing.collect()) == [(0, 0), (1, 0)]
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(venta_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(dealt) >= 2 and min(dealt) >= 20
+
+
 def test_small_tables_are_left_to_adaptive_execution(sales):
     assert sales.detalle_venta.rdd.getNumPartitions() == 1
