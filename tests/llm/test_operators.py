@@ -9,6 +9,7 @@ import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebanista.llm import (
     decontamination, html_extraction, mixing, near_dedup, quality_classifier, quality_rules, substring_dedup,
@@ -131,6 +132,17 @@ def test_copies_alike_only_to_their_original_join_it(spark):
     assert {r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def test_close_copies_are_not_linked_in_every_band(spark):
+    # Made up for the test: copies of one text that each have one word of their own.
+    text = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*text[:i], f"own{i}", *text[i + 1:]])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("version", F.xxhash64("text"))
+    copies = docs.select("version", F.col("doc_id").alias("text_id"))
+    links = near_dedup.similar_texts(docs, copies, 0.8)
+    assert {r.class_id for r in near_dedup.connect(links).collect()} == {0}
+    assert links.count() < 2 * len(rows)
+
+
 def test_mix_meets_its_targets(spark, docs):
     sized = docs.withColumn("size", docs.n + 1)
     schedules = spark.createDataFrame(
