@@ -55,6 +55,20 @@ def test_sequences_hold_every_token_once(docs, rows):
         assert ends[-1] == 512 or number == len(sequences) - 1
 
 
+def test_latin_texts_share_the_parts_of_their_words():
+    from tokenizers import Tokenizer
+
+    with open(path("word_bpe_49k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    model, encoder = Tokenizer.from_str(spec), vocabularies.WordIds(spec)
+    texts = ["Oak, oak. (OAK)", "It'S Été\x1coak12", "<|endoftext|>oak", "E\u0301te\u0301 İ", "''ll </w>", None]
+    found = [np.frombuffer(ids, f"<u{encoder.width}").tolist() for ids in encoder.encode(texts)]
+    assert found == [model.encode(text or "", add_special_tokens=False).ids for text in texts]
+    encoder.clear()
+    encoder.encode(texts[:1])
+    assert set(encoder) == {"oak", ",", ".", "(", ")"}
+
+
 def test_sequences_have_the_mix_asked_for(spark):
     # Made up for the test: one source has most documents, one has long ones.
     rng = random.Random(1)
