@@ -6,11 +6,13 @@ import re
 
 import pytest
 
+from ebanista.jobs import warehouse
 from ebanista.operators import parts
 from ebanista.plans import quality
 from ebanista.plans.staging import Staged
 from ebanista.sources.raw import RawTables
 from ebanista.sources.schemas import RAW_SCHEMAS
+from fixtures import linea, producto, venta, write_raw
 
 
 @pytest.fixture()
@@ -47,5 +49,14 @@ def test_keys_of_a_relation_are_dealt_by_size(spark, sales, monkeypatch):
     assert len(dealt) >= 2 and min(dealt) >= 20
 
 
+def test_build_joins_stored_sales_in_parts_of_their_size(spark, scratch, monkeypatch):
+    root = write_raw(spark, scratch, {
+        "producto": [producto(1, "Mesa", "5", "10")], "venta": [venta(i, "2024-01-01") for i in range(400)],
+        "detalle_venta": [linea(i, i // 2, 1, 1, "10") for i in range(800)]})
+    monkeypatch.setattr(parts, "PART_BYTES", RawTables(spark, root).size("detalle_venta") // 20)
+    assert {r.tabla: r.filas for r in warehouse.warehouse_build(spark, root).collect()}["fact_ventas"] == 800
+    assert len(spark.table("marts_fact_ventas").inputFiles()) >= 20
+
+
 def test_small_tables_are_left_to_adaptive_execution(sales):
     assert sales.detalle_venta.rdd.getNumPartitions() == 1
